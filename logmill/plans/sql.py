@@ -1,8 +1,268 @@
 """Reference SQL (DuckDB dialect) stating what the reports return.
 
 Each statement reads the raw tables registered as views under their own
-names and recomputes a report independently of the Spark code, so a shared
+names and recomputes a report independently of the Spark code — its own
+regex dialect (RE2), its own time parsing and its own ranking — so a shared
 bug in the Spark expressions cannot hide.  Tests compare both.
 """
 
-QUERIES: dict[str, str] = {}
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+
+# Access lines parsed; one row per line with ok = the whole line parsed.
+ACCESS_PARSED = rf"""
+access_raw AS (
+  SELECT line_id, message, shipped_at, rtrim(message, ' ' || chr(13)) AS t FROM access_lines
+),
+access_match AS (
+  SELECT *,
+    regexp_matches(t, '^([^ ]+) ([^ ]+) ([^ ]+) \[(\d{{2}}/(?:{_MONTHS})/\d{{4}}:\d{{2}}:\d{{2}}:\d{{2}} [+-]\d{{4}})\] "([^"]*)" (\d{{3}}) (\d+|-) "([^"]*)" "([^"]*)"$') AS m,
+    regexp_extract(t, '^([^ ]+) ([^ ]+) ([^ ]+) \[(\d{{2}}/(?:{_MONTHS})/\d{{4}}:\d{{2}}:\d{{2}}:\d{{2}} [+-]\d{{4}})\] "([^"]*)" (\d{{3}}) (\d+|-) "([^"]*)" "([^"]*)"$',
+      ['ip', 'ident', 'auth', 'ts', 'req', 'status', 'bytes', 'referrer', 'agent']) AS g
+  FROM access_raw
+),
+access_typed AS (
+  SELECT *, CASE WHEN m THEN try_strptime(g.ts, '%d/%b/%Y:%H:%M:%S %z') END AS tstz,
+    string_split(g.req, ' ') AS toks
+  FROM access_match
+),
+access_parsed AS (
+  SELECT line_id, message, shipped_at,
+    (m AND tstz IS NOT NULL) AS ok,
+    g, tstz,
+    (NOT list_contains(toks, '') AND len(toks) = 3 AND starts_with(toks[3], 'HTTP/')
+       AND length(toks[3]) > 5) AS with_version,
+    (NOT list_contains(toks, '') AND len(toks) = 2) AS without_version,
+    toks
+  FROM access_typed
+),
+access_structured AS (
+  SELECT line_id, message, shipped_at,
+    CASE WHEN ok THEN g.ip END AS clientip,
+    CASE WHEN ok AND g.ident <> '-' THEN g.ident END AS ident,
+    CASE WHEN ok AND g.auth <> '-' THEN g.auth END AS auth,
+    CASE WHEN ok THEN timezone('UTC', tstz) END AS event_time,
+    CASE WHEN ok AND g.req <> '-' AND (with_version OR without_version) THEN toks[1] END AS verb,
+    CASE WHEN NOT ok OR g.req = '-' THEN NULL
+         WHEN with_version OR without_version THEN toks[2] ELSE g.req END AS request,
+    CASE WHEN ok AND g.req <> '-' AND with_version THEN substr(toks[3], 6) END AS httpversion,
+    CASE WHEN ok THEN TRY_CAST(g.status AS INTEGER) END AS response,
+    CASE WHEN ok AND g.bytes <> '-' THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
+    CASE WHEN ok AND g.referrer <> '-' THEN g.referrer END AS referrer,
+    CASE WHEN ok AND g.agent <> '-' THEN g.agent END AS agent,
+    CASE WHEN ok THEN []::VARCHAR[] ELSE ['_grokparsefailure'] END AS tags
+  FROM access_parsed
+),
+access_events AS (
+  SELECT * FROM access_structured WHERE len(tags) = 0
+),
+access_geo AS (
+  SELECT e.*, CASE WHEN r.ip_start IS NOT NULL THEN e.clientip END AS geo_ip,
+    r.country_name, r.city_name, r.lat, r.lon
+  FROM (SELECT *,
+          CASE WHEN regexp_matches(clientip, '^\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}\.\d{{1,3}}$')
+                AND list_max(list_transform(string_split(clientip, '.'), lambda x: TRY_CAST(x AS INTEGER))) <= 255
+               THEN list_reduce(list_transform(string_split(clientip, '.'), lambda x: TRY_CAST(x AS BIGINT)),
+                                lambda a, b: a * 256 + b) END AS ipnum
+        FROM access_events) e
+  LEFT JOIN geo_ranges r ON e.ipnum BETWEEN r.ip_start AND r.ip_end
+)
+"""
+
+SYSLOG_PARSED = rf"""
+syslog_raw AS (
+  SELECT line_id, message, shipped_at, rtrim(message, ' ' || chr(13)) AS t FROM syslog_lines
+),
+syslog_match AS (
+  SELECT *,
+    regexp_matches(t, '(?s)^({_MONTHS}) +(0?[1-9]|[12][0-9]|3[01]) (\d{{2}}):(\d{{2}}):(\d{{2}}) ([^ ]+) ([^\s\[:]+)(?:\[(\d+)\])?:(?: (.*))?$') AS m,
+    regexp_extract(t, '(?s)^({_MONTHS}) +(0?[1-9]|[12][0-9]|3[01]) (\d{{2}}):(\d{{2}}):(\d{{2}}) ([^ ]+) ([^\s\[:]+)(?:\[(\d+)\])?:(?: (.*))?$',
+      ['mon', 'day', 'hh', 'mi', 'ss', 'host', 'prog', 'pid', 'rest']) AS g
+  FROM syslog_raw
+),
+syslog_typed AS (
+  SELECT *, CASE WHEN m THEN try_strptime('2024 ' || g.mon || ' ' || g.day || ' ' || g.hh || ':' || g.mi || ':' || g.ss,
+                                          '%Y %b %d %H:%M:%S') END AS ts
+  FROM syslog_match
+),
+syslog_structured AS (
+  SELECT line_id, shipped_at,
+    (m AND ts IS NOT NULL) AS ok,
+    CASE WHEN m AND ts IS NOT NULL THEN ts END AS event_time,
+    CASE WHEN m AND ts IS NOT NULL THEN g.host END AS logsource,
+    CASE WHEN m AND ts IS NOT NULL THEN g.prog END AS program,
+    CASE WHEN m AND ts IS NOT NULL AND g.pid <> '' THEN TRY_CAST(g.pid AS INTEGER) END AS pid,
+    CASE WHEN m AND ts IS NOT NULL THEN g.rest ELSE message END AS message,
+    CASE WHEN m AND ts IS NOT NULL THEN []::VARCHAR[] ELSE ['_grokparsefailure'] END AS tags
+  FROM syslog_typed
+),
+syslog_events AS (
+  SELECT * FROM syslog_structured WHERE ok
+)
+"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(c.strip() for c in ctes) + "\n"
+
+
+STRUCTURE_ACCESS_LOG_SQL = _with(ACCESS_PARSED) + """
+SELECT line_id, message, clientip, ident, auth, event_time, verb, request, httpversion,
+       response, bytes, referrer, agent, tags
+FROM access_structured
+"""
+
+TOTAL_VISITORS_SQL = _with(ACCESS_PARSED) + "SELECT count(*) AS hits FROM access_events"
+
+UNIQUE_VISITORS_SQL = _with(ACCESS_PARSED) + "SELECT count(DISTINCT geo_ip) AS visitors FROM access_geo"
+
+ENRICH_GEO_SQL = _with(ACCESS_PARSED) + """
+SELECT line_id, clientip, geo_ip, country_name, city_name, lat, lon FROM access_geo
+"""
+
+HITS_BY_CITY_SQL = _with(ACCESS_PARSED) + """
+SELECT city, hits, CAST(row_number() OVER (ORDER BY hits DESC, city COLLATE "binary") AS INTEGER) AS rank
+FROM (SELECT city_name AS city, count(*) AS hits FROM access_geo WHERE city_name IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+UNIQUE_VISITS_BY_CITY_SQL = _with(ACCESS_PARSED) + """
+SELECT city, visitors, CAST(row_number() OVER (ORDER BY visitors DESC, city COLLATE "binary") AS INTEGER) AS rank
+FROM (SELECT city_name AS city, count(DISTINCT clientip) AS visitors FROM access_geo
+      WHERE city_name IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+NON_200_OVER_TIME_SQL = _with(ACCESS_PARSED) + """
+SELECT bucket, response, hits FROM (
+  SELECT CAST(event_time AS DATE) AS bucket, response, count(*) AS hits
+  FROM access_events WHERE response IS DISTINCT FROM 200 AND response IS NOT NULL GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY bucket ORDER BY hits DESC, response) <= 5
+"""
+
+TOP_REQUESTS_SQL = _with(ACCESS_PARSED) + """
+SELECT request, hits, bytes, CAST(row_number() OVER (ORDER BY hits DESC, request COLLATE "binary") AS INTEGER) AS rank
+FROM (SELECT request, count(*) AS hits, coalesce(sum(bytes), 0) AS bytes FROM access_events
+      WHERE request IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 20
+"""
+
+ERROR_PATHS_SQL = _with(ACCESS_PARSED) + """
+SELECT status_class, request, hits FROM (
+  SELECT CASE WHEN response < 500 THEN '4xx' ELSE '5xx' END AS status_class, request, count(*) AS hits
+  FROM access_events WHERE response BETWEEN 400 AND 599 AND request IS NOT NULL GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY status_class ORDER BY hits DESC, request COLLATE "binary") <= 10
+"""
+
+UNIQUE_VISITORS_PER_DAY_SQL = _with(ACCESS_PARSED) + """
+SELECT CAST(event_time AS DATE) AS bucket, count(*) AS hits, count(DISTINCT clientip) AS visitors
+FROM access_events GROUP BY 1
+"""
+
+BYTES_BY_COUNTRY_SQL = _with(ACCESS_PARSED) + """
+SELECT country_name AS country, count(*) AS hits, coalesce(sum(bytes), 0) AS bytes
+FROM access_geo GROUP BY 1
+"""
+
+TIME_RANGE_SQL = _with(ACCESS_PARSED) + """
+SELECT line_id, event_time, response FROM access_events
+WHERE event_time BETWEEN TIMESTAMP '2024-03-10 00:00:00' AND TIMESTAMP '2024-03-16 23:59:59.999999'
+"""
+
+STRUCTURE_SYSLOG_SQL = _with(SYSLOG_PARSED) + """
+SELECT line_id, event_time, logsource, program, pid, message, tags FROM syslog_structured
+"""
+
+SYSLOG_TOP_PROGRAMS_SQL = _with(SYSLOG_PARSED) + """
+SELECT program, lines, hosts, CAST(row_number() OVER (ORDER BY lines DESC, program COLLATE "binary") AS INTEGER) AS rank
+FROM (SELECT program, count(*) AS lines, count(DISTINCT logsource) AS hosts FROM syslog_events
+      WHERE program IS NOT NULL GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+SYSLOG_OVER_TIME_SQL = _with(SYSLOG_PARSED) + """
+SELECT logsource AS host, date_trunc('hour', event_time) AS bucket, count(*) AS lines
+FROM syslog_events GROUP BY 1, 2
+"""
+
+ROUTE_EVENTS_SQL = _with(SYSLOG_PARSED) + """
+SELECT line_id,
+  CASE WHEN ok THEN 'syslog' ELSE 'parse_failures' END AS route,
+  CASE WHEN ok THEN 'logstash-syslog-' || strftime(event_time, '%Y.%m.%d')
+       ELSE 'logstash-parse-failures-' || strftime(timezone('UTC', shipped_at), '%Y.%m.%d') END AS index_name
+FROM syslog_structured
+"""
+
+SUPPRESS_REPEATS_SQL = _with(SYSLOG_PARSED) + """
+SELECT line_id, logsource, program, message, event_time, repeats FROM (
+  SELECT *, count(*) OVER (PARTITION BY logsource, program, message) AS repeats,
+         row_number() OVER (PARTITION BY logsource, program, message ORDER BY event_time, line_id) AS rn
+  FROM syslog_events)
+WHERE rn = 1
+"""
+
+READ_LINES_SQL = r"""
+SELECT line_id, file_path, line_no, regexp_replace(message, '\r$', '') AS message
+FROM app_lines
+WHERE NOT regexp_matches(regexp_replace(message, '\r$', ''), '^[ \t]*$')
+"""
+
+READ_DATASETS_SQL = r"""
+SELECT line_id, file_path,
+  CASE WHEN regexp_matches(file_path, '^/var/log/elasticsearch/[^/]*/[^/]*_server\.json$') THEN 'elasticsearch.server'
+       ELSE 'kibana.log' END AS dataset,
+  message
+FROM server_json_lines
+WHERE regexp_matches(file_path, '^/var/log/elasticsearch/[^/]*/[^/]*_server\.json$')
+   OR regexp_matches(file_path, '^/var/log/kibana/[^/]*/[^/]*\.json$')
+"""
+
+ASSEMBLE_MULTILINE_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_path, line_no, regexp_replace(message, '\r$', '') AS message FROM app_lines
+), s AS (
+  SELECT *, max(CASE WHEN regexp_matches(message, '^\[\d{4}-\d{2}-\d{2}T') THEN line_no END)
+              OVER (PARTITION BY file_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS start_no
+  FROM l
+)
+SELECT arg_min(line_id, line_no) AS event_id, file_path, min(line_no) AS first_line_no,
+       CAST(count(*) AS INTEGER) AS n_lines, string_agg(message, chr(10) ORDER BY line_no) AS message
+FROM s GROUP BY file_path, start_no
+"""
+
+FOLD_STACK_TRACES_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_path, line_no, regexp_replace(message, '\r$', '') AS message FROM app_lines
+), s AS (
+  SELECT *, max(CASE WHEN length(message) > 0 AND substr(message, 1, 1) NOT IN (' ', chr(9))
+                     THEN line_no END)
+              OVER (PARTITION BY file_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS start_no
+  FROM l
+)
+SELECT arg_min(line_id, line_no) AS event_id, file_path,
+       CAST(count(*) AS INTEGER) AS n_lines, string_agg(message, chr(10) ORDER BY line_no) AS message
+FROM s GROUP BY file_path, start_no
+"""
+
+QUERIES: dict[str, str] = {
+    "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
+    "total_visitors": TOTAL_VISITORS_SQL,
+    "unique_visitors": UNIQUE_VISITORS_SQL,
+    "enrich_geo": ENRICH_GEO_SQL,
+    "hits_by_city": HITS_BY_CITY_SQL,
+    "unique_visits_by_city": UNIQUE_VISITS_BY_CITY_SQL,
+    "non_200_over_time": NON_200_OVER_TIME_SQL,
+    "top_requests": TOP_REQUESTS_SQL,
+    "error_paths": ERROR_PATHS_SQL,
+    "unique_visitors_per_day": UNIQUE_VISITORS_PER_DAY_SQL,
+    "bytes_by_country": BYTES_BY_COUNTRY_SQL,
+    "time_range": TIME_RANGE_SQL,
+    "structure_syslog": STRUCTURE_SYSLOG_SQL,
+    "syslog_top_programs": SYSLOG_TOP_PROGRAMS_SQL,
+    "syslog_over_time": SYSLOG_OVER_TIME_SQL,
+    "route_events": ROUTE_EVENTS_SQL,
+    "suppress_repeats": SUPPRESS_REPEATS_SQL,
+    "read_lines": READ_LINES_SQL,
+    "read_datasets": READ_DATASETS_SQL,
+    "assemble_multiline": ASSEMBLE_MULTILINE_SQL,
+    "fold_stack_traces": FOLD_STACK_TRACES_SQL,
+}
