@@ -60,8 +60,10 @@ def nested_terms(df: DataFrame, parent: str, child: str, parent_size: int, child
     """Top ``child_size`` children inside each of the top ``parent_size`` parents by hits.
 
     A parent's total counts all its rows, including those whose child is
-    null or outside its top children.  The winning parents are a table of
-    at most ``parent_size`` rows, so they are broadcast.
+    null or outside its top children.  One pair aggregate feeds both the
+    parent totals and the child ranking (its shuffle is reused), and the
+    winning parents are a table of at most ``parent_size`` rows, so they
+    are broadcast.
     """
     p_name = parent_alias or parent
     c_name = child_alias or child
@@ -70,11 +72,12 @@ def nested_terms(df: DataFrame, parent: str, child: str, parent_size: int, child
              .agg(metric_count().alias(child_metric)))
     parents = (pairs.groupBy(p_name).agg(F.sum(child_metric).alias(parent_metric))
                .orderBy(F.desc(parent_metric), F.asc(p_name)).limit(parent_size))
-    ranked = (pairs.filter(F.col(c_name).isNotNull())
-              .join(F.broadcast(parents), p_name)
-              .withColumn("_rn", F.row_number().over(
-                  Window.partitionBy(p_name).orderBy(F.desc(child_metric), F.asc(c_name)))))
-    return (ranked.filter(F.col("_rn") <= child_size)
+    # Null children sort last, so they never take a place among the top ones.
+    order = Window.partitionBy(p_name).orderBy(
+        F.col(c_name).isNull(), F.desc(child_metric), F.asc(c_name))
+    ranked = (pairs.join(F.broadcast(parents), p_name)
+              .withColumn("_rn", F.row_number().over(order)))
+    return (ranked.filter((F.col("_rn") <= child_size) & F.col(c_name).isNotNull())
             .select(p_name, F.col(parent_metric).cast("long"), c_name,
                     F.col(child_metric).cast("long")))
 
@@ -144,23 +147,25 @@ def dense_histogram(spark: SparkSession, df: DataFrame, ts: str, width_seconds:
                     bucket_alias: str = "bucket") -> DataFrame:
     """Fixed-width histogram with empty buckets filled in between the first and last.
 
-    The sparse histogram is computed first; the full bucket range is made
-    with ``spark.range`` over bucket numbers (distributed, one row per
-    bucket) and left-joined to it.
+    The sparse histogram is aggregated once (partial aggregation, one row per
+    bucket holding events).  Each of its rows then expands into itself plus
+    the empty buckets up to the next one, found with ``lead`` over the
+    bucket number.  That window sees only the aggregated buckets — at most
+    one row per bucket of the covered period — never the events, and
+    nothing returns to the driver.
     """
     width_us = width_seconds * 1_000_000
     sparse = (df.filter(F.col(ts).isNotNull())
               .groupBy(F.floor(F.unix_micros(F.col(ts)) / F.lit(width_us)).alias("_k"))
               .agg(*[expr.alias(m) for m, expr in metrics.items()]))
-    bounds = sparse.agg(F.min("_k").alias("lo"), F.max("_k").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return sparse.select(F.timestamp_micros(F.col("_k") * width_us).alias(bucket_alias),
-                             *metrics.keys())
-    all_k = spark.range(int(bounds["lo"]), int(bounds["hi"]) + 1).withColumnRenamed("id", "_k")
-    filled = all_k.join(sparse, "_k", "left")
-    return filled.select(
-        F.timestamp_micros(F.col("_k") * F.lit(width_us)).alias(bucket_alias),
-        *[F.coalesce(F.col(m), zero[m]).alias(m) for m in metrics])
+    nxt = F.lead("_k").over(Window.orderBy("_k"))
+    expanded = (sparse.withColumn("_next", nxt)
+                .withColumn("_b", F.explode(F.sequence(
+                    F.col("_k"), F.coalesce(F.col("_next") - 1, F.col("_k"))))))
+    return expanded.select(
+        F.timestamp_micros(F.col("_b") * F.lit(width_us)).alias(bucket_alias),
+        *[F.when(F.col("_b") == F.col("_k"), F.coalesce(F.col(m), zero[m])).otherwise(zero[m]).alias(m)
+          for m in metrics])
 
 
 def geohash_grid(df: DataFrame, precision: int, lat: str = "lat", lon: str = "lon",

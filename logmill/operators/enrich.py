@@ -14,6 +14,8 @@ from logmill.session import has_at_most
 BLOCK_BITS = 16
 # Range tables up to this many block rows are broadcast to every task.
 BROADCAST_MAX_BLOCK_ROWS = 2_000_000
+# Distinct keys given to non-IPv4 addresses in a shuffled join.
+NULL_KEY_SPREAD = 4096
 # Rules are compiled into CASE WHEN chains of at most this many patterns.
 RULE_CHUNK = 64
 # A rule table is configuration; beyond this size it is not a rule table.
@@ -47,11 +49,17 @@ def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
     sides on the block key, where adaptive execution splits hot blocks.
     """
     blocks = _range_blocks(ranges)
-    if has_at_most(blocks, broadcast_max_rows):
+    small = has_at_most(blocks, broadcast_max_rows)
+    if small:
         blocks = F.broadcast(blocks)
     ip_num = ipv4_to_long(F.col(ip_col))
-    keyed = events.withColumn("_ip_num", ip_num).withColumn(
-        "_ip_block", F.shiftright("_ip_num", BLOCK_BITS))
+    block = F.shiftright("_ip_num", BLOCK_BITS)
+    if not small:
+        # Addresses that are not IPv4 can never match; give them distinct
+        # negative keys so they spread over the shuffle instead of all
+        # hashing to the partition of the null key.
+        block = F.coalesce(block, -1 - F.pmod(F.xxhash64(F.col(ip_col)), F.lit(NULL_KEY_SPREAD)))
+    keyed = events.withColumn("_ip_num", ip_num).withColumn("_ip_block", block)
     cond = ((keyed["_ip_block"] == blocks["_block"])
             & keyed["_ip_num"].between(blocks["_ip_start"], blocks["_ip_end"]))
     joined = keyed.join(blocks, cond, "left")

@@ -203,25 +203,29 @@ def crawler_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("spider_share", F.col("spider_hits") / F.col("hits"))
 
 
-def _mode(events: DataFrame, key: str, value: str) -> DataFrame:
-    """Most frequent non-null ``value`` per ``key``; ties by value ascending."""
-    counts = (events.filter(F.col(value).isNotNull())
-              .groupBy(key, value).agg(metric_count().alias("_n")))
-    w = Window.partitionBy(key).orderBy(F.desc("_n"), F.asc(value))
-    return (counts.withColumn("_rn", F.row_number().over(w))
+def _mode(counts: DataFrame, key: str, value: str, n: str = "_n") -> DataFrame:
+    """Most frequent non-null ``value`` per ``key`` from pre-counted rows; ties by value ascending."""
+    per_value = (counts.filter(F.col(value).isNotNull())
+                 .groupBy(key, value).agg(F.sum(n).alias(n)))
+    w = Window.partitionBy(key).orderBy(F.desc(n), F.asc(value))
+    return (per_value.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).select(key, value))
 
 
 def top_clients(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The ten addresses with the most hits, with their usual country and device.
 
-    The top addresses are a table of at most ``size`` rows, broadcast to pick
-    out their events; country and device are the most frequent values among
-    them (null when all are null).
+    Events are counted once per (address, country, device) — a partial
+    aggregate, so a crawler with a large share of all hits is combined
+    map-side.  Hits per address, the top addresses (at most ``size`` rows,
+    broadcast) and each address's most frequent country and device (null
+    when all are null) all come from that one aggregate.
     """
     events = access_events(spark, data_dir, geo=True, agent=True)
-    top = top_terms(events, "clientip", {"hits": metric_count().cast("long")}, "hits", size)
-    theirs = events.join(F.broadcast(top.select("clientip")), "clientip", "left_semi")
+    counts = (events.filter(F.col("clientip").isNotNull())
+              .groupBy("clientip", "country_name", "device").agg(metric_count().alias("_n")))
+    top = top_terms(counts, "clientip", {"hits": F.sum("_n").cast("long")}, "hits", size)
+    theirs = counts.join(F.broadcast(top.select("clientip")), "clientip", "left_semi")
     return (top.join(F.broadcast(_mode(theirs, "clientip", "country_name")), "clientip", "left")
             .join(F.broadcast(_mode(theirs, "clientip", "device")), "clientip", "left")
             .select("clientip", "hits", "country_name", "device", "rank"))

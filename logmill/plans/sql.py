@@ -243,6 +243,107 @@ SELECT arg_min(line_id, line_no) AS event_id, file_path,
 FROM s GROUP BY file_path, start_no
 """
 
+ACCESS_AGENT = """
+access_ua AS (
+  SELECT g.*,
+    coalesce((SELECT r.value FROM agent_rules r
+              WHERE r.attribute = 'device' AND g.agent IS NOT NULL AND g.agent <> ''
+                AND regexp_matches(g.agent, r.pattern)
+              ORDER BY r.priority LIMIT 1), 'Other') AS device,
+    coalesce((SELECT r.value FROM agent_rules r
+              WHERE r.attribute = 'os' AND g.agent IS NOT NULL AND g.agent <> ''
+                AND regexp_matches(g.agent, r.pattern)
+              ORDER BY r.priority LIMIT 1), 'Other') AS os
+  FROM access_geo g
+)
+"""
+
+ENRICH_USER_AGENT_SQL = _with(ACCESS_PARSED, ACCESS_AGENT) + """
+SELECT line_id, agent, device, os FROM access_ua
+"""
+
+HITS_PER_2H_DENSE_SQL = _with(ACCESS_PARSED) + """
+, sparse AS (
+  SELECT floor(epoch_us(event_time) / 7200000000)::BIGINT AS k, count(*) AS hits,
+         coalesce(sum(bytes), 0) AS bytes
+  FROM access_events GROUP BY 1
+), ks AS (
+  SELECT unnest(range((SELECT min(k) FROM sparse), (SELECT max(k) FROM sparse) + 1)) AS k
+)
+SELECT make_timestamp(ks.k * 7200000000) AS bucket, coalesce(hits, 0) AS hits,
+       coalesce(bytes, 0) AS bytes
+FROM ks LEFT JOIN sparse USING (k)
+"""
+
+BYTES_OVER_TIME_SQL = _with(ACCESS_PARSED) + """
+, span AS (
+  SELECT (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS s FROM access_events
+), widths AS (
+  SELECT unnest([1, 5, 10, 30, 60, 300, 600, 1800, 3600, 10800, 43200, 86400, 604800, 2592000,
+                 31536000]) AS w
+), width AS (
+  SELECT coalesce(min(w), 31536000)::BIGINT AS w FROM widths, span WHERE span.s / w <= 50
+)
+SELECT make_timestamp(floor(epoch_us(event_time) / (w * 1000000))::BIGINT * w * 1000000) AS bucket,
+       w::BIGINT AS width_seconds, coalesce(sum(bytes), 0) AS bytes
+FROM access_events, width GROUP BY 1, 2
+"""
+
+CRAWLER_SHARE_PER_DAY_SQL = _with(ACCESS_PARSED, ACCESS_AGENT) + """
+SELECT CAST(event_time AS DATE) AS bucket, count(*) AS hits,
+       count(*) FILTER (WHERE device = 'Spider') AS spider_hits,
+       count(*) FILTER (WHERE device = 'Spider') / count(*) AS spider_share
+FROM access_ua GROUP BY 1
+"""
+
+_NESTED = """
+, kept AS (SELECT * FROM access_ua WHERE {drop} AND country_name IS NOT NULL),
+parents AS (
+  SELECT country_name, count(*) AS country_hits FROM kept GROUP BY 1
+  ORDER BY country_hits DESC, country_name COLLATE "binary" LIMIT 5
+)
+SELECT country, country_hits, {child}, hits FROM (
+  SELECT p.country_name AS country, p.country_hits, k.{child}, count(*) AS hits
+  FROM kept k JOIN parents p USING (country_name) WHERE k.{child} IS NOT NULL
+  GROUP BY 1, 2, 3)
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY hits DESC, {child} COLLATE "binary") <= 5
+"""
+
+TRAFFIC_BY_COUNTRY_DEVICE_SQL = _with(ACCESS_PARSED, ACCESS_AGENT) + _NESTED.format(
+    drop="device IS DISTINCT FROM 'Other' AND device IS DISTINCT FROM 'Spider'", child="device")
+
+TRAFFIC_BY_COUNTRY_OS_SQL = _with(ACCESS_PARSED, ACCESS_AGENT) + _NESTED.format(
+    drop="os IS DISTINCT FROM 'Other'", child="os")
+
+TOP_CLIENTS_SQL = _with(ACCESS_PARSED, ACCESS_AGENT) + """
+, top AS (
+  SELECT clientip, count(*) AS hits,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, clientip COLLATE "binary") AS INTEGER) AS rank
+  FROM access_ua WHERE clientip IS NOT NULL GROUP BY 1 QUALIFY rank <= 10
+), cty AS (
+  SELECT clientip, country_name FROM (SELECT clientip, country_name, count(*) AS n FROM access_ua
+    WHERE country_name IS NOT NULL GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY clientip ORDER BY n DESC, country_name COLLATE "binary") = 1
+), dev AS (
+  SELECT clientip, device FROM (SELECT clientip, device, count(*) AS n FROM access_ua
+    WHERE device IS NOT NULL GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY clientip ORDER BY n DESC, device COLLATE "binary") = 1
+)
+SELECT top.clientip, hits, cty.country_name, dev.device, rank
+FROM top LEFT JOIN cty USING (clientip) LEFT JOIN dev USING (clientip)
+"""
+
+SYSLOG_PROGRAMS_PER_HOST_SQL = _with(SYSLOG_PARSED) + """
+, hosts AS (
+  SELECT logsource, count(*) AS host_lines FROM syslog_events WHERE logsource IS NOT NULL
+  GROUP BY 1 ORDER BY host_lines DESC, logsource COLLATE "binary" LIMIT 5
+)
+SELECT host, host_lines, program, lines FROM (
+  SELECT h.logsource AS host, h.host_lines, e.program, count(*) AS lines
+  FROM syslog_events e JOIN hosts h USING (logsource) WHERE e.program IS NOT NULL GROUP BY 1, 2, 3)
+QUALIFY row_number() OVER (PARTITION BY host ORDER BY lines DESC, program COLLATE "binary") <= 5
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -265,4 +366,12 @@ QUERIES: dict[str, str] = {
     "read_datasets": READ_DATASETS_SQL,
     "assemble_multiline": ASSEMBLE_MULTILINE_SQL,
     "fold_stack_traces": FOLD_STACK_TRACES_SQL,
+    "enrich_user_agent": ENRICH_USER_AGENT_SQL,
+    "hits_per_2h_dense": HITS_PER_2H_DENSE_SQL,
+    "bytes_over_time": BYTES_OVER_TIME_SQL,
+    "crawler_share_per_day": CRAWLER_SHARE_PER_DAY_SQL,
+    "traffic_by_country_device": TRAFFIC_BY_COUNTRY_DEVICE_SQL,
+    "traffic_by_country_os": TRAFFIC_BY_COUNTRY_OS_SQL,
+    "top_clients": TOP_CLIENTS_SQL,
+    "syslog_programs_per_host": SYSLOG_PROGRAMS_PER_HOST_SQL,
 }
