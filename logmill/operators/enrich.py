@@ -74,18 +74,20 @@ def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
     )
 
 
-def load_rules(rules: DataFrame, attribute: str) -> list[tuple[str, str]]:
-    """(pattern, value) pairs of one attribute in priority order.
+def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """(pattern, value) pairs per attribute, each list in priority order.
 
-    The rule table is small configuration, so it is read to the driver to
-    build expressions; its size is checked first.
+    The rule table is small configuration, so it is read to the driver in
+    one job to build expressions; its size is checked first.
     """
     if not has_at_most(rules, MAX_RULES):
         raise ValueError(f"agent rule table has more than {MAX_RULES} rows")
-    rows = (rules.filter(F.col("attribute") == attribute)
-            .select("priority", "pattern", "value").collect())
+    rows = rules.select("priority", "attribute", "pattern", "value").collect()
     rows.sort(key=lambda r: r["priority"])
-    return [(r["pattern"], r["value"]) for r in rows]
+    by_attribute: dict[str, list[tuple[str, str]]] = {}
+    for r in rows:
+        by_attribute.setdefault(r["attribute"], []).append((r["pattern"], r["value"]))
+    return by_attribute
 
 
 def first_matching_rule(text: Column, rules: list[tuple[str, str]], default: str) -> Column:
@@ -118,7 +120,8 @@ def enrich_user_agent(events: DataFrame, rules: DataFrame, agent_col: str = "age
     crawler posing as a phone is a ``Spider``.
     """
     agent = F.col(agent_col)
+    by_attribute = load_rules(rules)
     return evaluate_once(events, {
-        "device": first_matching_rule(agent, load_rules(rules, "device"), default),
-        "os": first_matching_rule(agent, load_rules(rules, "os"), default),
+        "device": first_matching_rule(agent, by_attribute.get("device", []), default),
+        "os": first_matching_rule(agent, by_attribute.get("os", []), default),
     })

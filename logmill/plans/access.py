@@ -203,32 +203,37 @@ def crawler_share_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.withColumn("spider_share", F.col("spider_hits") / F.col("hits"))
 
 
-def _mode(counts: DataFrame, key: str, value: str, n: str = "_n") -> DataFrame:
-    """Most frequent non-null ``value`` per ``key`` from pre-counted rows; ties by value ascending."""
-    per_value = (counts.filter(F.col(value).isNotNull())
-                 .groupBy(key, value).agg(F.sum(n).alias(n)))
-    w = Window.partitionBy(key).orderBy(F.desc(n), F.asc(value))
-    return (per_value.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).select(key, value))
+def _mode_of(pairs, field: str):
+    """Most frequent non-null ``field`` in an array of ``struct(field..., _n)`` counts; ties by value ascending."""
+    values = F.array_distinct(F.filter(F.transform(pairs, lambda x: x[field]), lambda v: v.isNotNull()))
+    scored = F.transform(values, lambda v: F.struct(
+        (-F.aggregate(F.filter(pairs, lambda y: y[field] == v), F.lit(0).cast("long"),
+                      lambda acc, y: acc + y["_n"])).alias("neg_n"),
+        v.alias("value")))
+    return F.array_min(scored)["value"]
 
 
 def top_clients(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The ten addresses with the most hits, with their usual country and device.
 
-    Events are counted once per (address, country, device) — a partial
-    aggregate, so a crawler with a large share of all hits is combined
-    map-side.  Hits per address, the top addresses (at most ``size`` rows,
-    broadcast) and each address's most frequent country and device (null
-    when all are null) all come from that one aggregate.
+    Events are counted per (address, country, device) — a partial aggregate,
+    so a crawler with a large share of all hits is combined map-side.  A
+    second aggregate per address keeps its hits and its few (country,
+    device) counts; the most frequent country and device (ties by value
+    ascending, null when all are null) are picked from those counts with
+    array functions.  The data is scanned once.
     """
     events = access_events(spark, data_dir, geo=True, agent=True)
     counts = (events.filter(F.col("clientip").isNotNull())
               .groupBy("clientip", "country_name", "device").agg(metric_count().alias("_n")))
-    top = top_terms(counts, "clientip", {"hits": F.sum("_n").cast("long")}, "hits", size)
-    theirs = counts.join(F.broadcast(top.select("clientip")), "clientip", "left_semi")
-    return (top.join(F.broadcast(_mode(theirs, "clientip", "country_name")), "clientip", "left")
-            .join(F.broadcast(_mode(theirs, "clientip", "device")), "clientip", "left")
-            .select("clientip", "hits", "country_name", "device", "rank"))
+    per_client = counts.groupBy("clientip").agg(
+        F.sum("_n").cast("long").alias("hits"),
+        F.collect_list(F.struct("country_name", "device", "_n")).alias("_pairs"))
+    top = (per_client.orderBy(F.desc("hits"), F.asc("clientip")).limit(size)
+           .withColumn("rank", F.row_number().over(
+               Window.orderBy(F.desc("hits"), F.asc("clientip"))).cast("int")))
+    return top.select("clientip", "hits", _mode_of(F.col("_pairs"), "country_name").alias("country_name"),
+                      _mode_of(F.col("_pairs"), "device").alias("device"), "rank")
 
 
 DASHBOARD_SCHEMA = ("panel string, bucket timestamp, key string, sub_key string, "
