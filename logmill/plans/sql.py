@@ -344,6 +344,105 @@ SELECT host, host_lines, program, lines FROM (
 QUALIFY row_number() OVER (PARTITION BY host ORDER BY lines DESC, program COLLATE "binary") <= 5
 """
 
+APP_PARSED = r"""
+app_clean AS (
+  SELECT line_id, file_path, line_no, shipped_at, regexp_replace(message, '\r$', '') AS message FROM app_lines
+),
+app_owned AS (
+  SELECT *, max(CASE WHEN regexp_matches(message, '^\[\d{4}-\d{2}-\d{2}T') THEN line_no END)
+              OVER (PARTITION BY file_path ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS start_no
+  FROM app_clean
+),
+app_folded AS (
+  SELECT arg_min(line_id, line_no) AS event_id, file_path, arg_min(shipped_at, line_no) AS shipped_at,
+         CAST(count(*) AS INTEGER) AS n_lines, string_agg(message, chr(10) ORDER BY line_no) AS text
+  FROM app_owned GROUP BY file_path, start_no
+),
+app_match AS (
+  SELECT *,
+    regexp_matches(text, '(?s)^\[(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:,\d{3}|\.\d{3}[+-]\d{2}:\d{2}))\]\[([^\]\n]*)\]\[([^\]\n]*)\] (.*)$') AS m,
+    regexp_extract(text, '(?s)^\[(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:,\d{3}|\.\d{3}[+-]\d{2}:\d{2}))\]\[([^\]\n]*)\]\[([^\]\n]*)\] (.*)$',
+      ['ts', 'level', 'logger', 'rest']) AS g
+  FROM app_folded
+),
+app_typed AS (
+  SELECT *,
+    CASE WHEN m THEN timezone('UTC', try_strptime(
+      CASE WHEN contains(g.ts, ',') THEN replace(g.ts, ',', '.') || '+00:00' ELSE g.ts END,
+      '%Y-%m-%dT%H:%M:%S.%g%z')) END AS ts,
+    starts_with(g.rest, '[') AND regexp_matches(g.rest, '(?s)^\[([^\]\n]*)\] ?(.*)$') AS has_node
+  FROM app_match
+),
+app_structured AS (
+  SELECT event_id, file_path, shipped_at, n_lines, (m AND ts IS NOT NULL) AS ok,
+    CASE WHEN m AND ts IS NOT NULL THEN ts END AS event_time,
+    CASE WHEN m AND ts IS NOT NULL THEN trim(g.level) END AS level,
+    CASE WHEN m AND ts IS NOT NULL THEN trim(g.logger) END AS logger,
+    CASE WHEN m AND ts IS NOT NULL AND has_node THEN regexp_extract(g.rest, '(?s)^\[([^\]\n]*)\] ?(.*)$', 1) END AS node,
+    CASE WHEN m AND ts IS NOT NULL AND has_node THEN regexp_extract(g.rest, '(?s)^\[([^\]\n]*)\] ?(.*)$', 2)
+         WHEN m AND ts IS NOT NULL THEN g.rest ELSE text END AS message,
+    CASE WHEN m AND ts IS NOT NULL THEN []::VARCHAR[] ELSE ['_grokparsefailure'] END AS tags
+  FROM app_typed
+),
+app_events AS (SELECT * FROM app_structured WHERE ok)
+"""
+
+STRUCTURE_APP_LOG_SQL = _with(APP_PARSED) + """
+SELECT event_id, event_time, level, logger, node, message, n_lines, tags FROM app_structured
+"""
+
+APP_LEVELS_OVER_TIME_SQL = _with(APP_PARSED) + """
+SELECT CAST(event_time AS DATE) AS bucket, upper(level) AS level, count(*) AS events,
+       sum(n_lines)::BIGINT AS lines
+FROM app_events GROUP BY 1, 2
+"""
+
+TOP_WARNING_LOGGERS_SQL = _with(APP_PARSED) + """
+SELECT logger, events, errors,
+       CAST(row_number() OVER (ORDER BY events DESC, logger COLLATE "binary") AS INTEGER) AS rank
+FROM (SELECT logger, count(*) AS events,
+             count(*) FILTER (WHERE upper(level) IN ('ERROR', 'FATAL')) AS errors
+      FROM app_events WHERE upper(level) IN ('WARN', 'ERROR', 'FATAL') AND logger IS NOT NULL
+      GROUP BY 1)
+QUALIFY rank <= 10
+"""
+
+EXCEPTION_TYPES_SQL = _with(APP_PARSED) + """
+SELECT logger, exception, count(*) AS events, max(event_time) AS last_seen FROM (
+  SELECT logger, event_time,
+    CASE WHEN starts_with(l2, ' ') OR starts_with(l2, chr(9)) THEN l2
+         ELSE split_part(l2, ': ', 1) END AS exception
+  FROM (SELECT *, split_part(message, chr(10), 2) AS l2 FROM app_events
+        WHERE contains(message, chr(10))))
+GROUP BY 1, 2
+"""
+
+FILTER_SEVERITY_SQL = _with(APP_PARSED) + """
+, ranked AS (
+  SELECT event_id, logger, level,
+    CASE WHEN logger = 'elasticsearch' OR starts_with(logger, 'elasticsearch.') THEN 'WARN'
+         WHEN logger = 'plugins' OR starts_with(logger, 'plugins.') THEN 'INFO'
+         ELSE 'INFO' END AS threshold,
+    list_position(['TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL'], upper(trim(level))) AS lvl
+  FROM app_events
+)
+SELECT event_id, logger, level, threshold FROM ranked
+WHERE lvl IS NULL OR lvl >= list_position(['TRACE', 'DEBUG', 'INFO', 'WARN', 'ERROR', 'FATAL'], threshold)
+"""
+
+PARSE_FAILURE_REPORT_SQL = _with(ACCESS_PARSED, SYSLOG_PARSED, APP_PARSED) + """
+, rows AS (
+  SELECT 'access' AS source, shipped_at, len(tags) > 0 AS failed FROM access_structured
+  UNION ALL SELECT 'syslog', shipped_at, NOT ok FROM syslog_structured
+  UNION ALL SELECT 'app', shipped_at, NOT ok FROM app_structured
+  UNION ALL SELECT 'server', shipped_at,
+    NOT coalesce(json_valid(message) AND starts_with(ltrim(message), '{'), false) FROM server_json_lines
+)
+SELECT source, CAST(timezone('UTC', shipped_at) AS DATE) AS day, count(*) AS total,
+       count(*) FILTER (WHERE failed) AS failed, count(*) FILTER (WHERE failed) / count(*) AS failed_share
+FROM rows GROUP BY 1, 2
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -374,4 +473,10 @@ QUERIES: dict[str, str] = {
     "traffic_by_country_os": TRAFFIC_BY_COUNTRY_OS_SQL,
     "top_clients": TOP_CLIENTS_SQL,
     "syslog_programs_per_host": SYSLOG_PROGRAMS_PER_HOST_SQL,
+    "structure_app_log": STRUCTURE_APP_LOG_SQL,
+    "app_levels_over_time": APP_LEVELS_OVER_TIME_SQL,
+    "top_warning_loggers": TOP_WARNING_LOGGERS_SQL,
+    "exception_types": EXCEPTION_TYPES_SQL,
+    "filter_severity": FILTER_SEVERITY_SQL,
+    "parse_failure_report": PARSE_FAILURE_REPORT_SQL,
 }
