@@ -324,3 +324,18 @@ def enrich_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_user_agent_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device and operating system of every parsed access event."""
     return access_events(spark, data_dir, agent=True).select("line_id", "agent", "device", "os")
+
+
+def access_dashboard_from_index(spark: SparkSession, index_dir: str,
+                                start: dt.datetime | None = None,
+                                end: dt.datetime | None = None) -> DataFrame:
+    """The nine panels over an access index written by ``ingest_access_logs``.
+
+    Only the ``route=events`` partition is read, and with a time range the
+    same bound on ``event_date`` prunes every day folder outside it, so a
+    dashboard over one week reads one week of files.
+    """
+    events = spark.read.parquet(index_dir).filter(F.col("route") == "events")
+    if start is not None and end is not None:
+        events = restrict_time(events, "event_time", start, end, date_col="event_date")
+    return dashboard_panels(events)

@@ -20,12 +20,19 @@ def route_by_tag(tags: Column, tag: str, failed: str, parsed: str) -> Column:
 
 
 def write_index(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("event_date",),
-                mode: str = "append", max_records_per_file: int | None = None) -> None:
+                mode: str = "append", max_records_per_file: int | None = None,
+                rebalance: bool = True) -> None:
     """Append (by default) ``df`` to the Parquet table at ``path``, one folder per partition value.
 
     Appending never touches earlier files; writing the same rows twice
-    stores them twice.
+    stores them twice.  With ``rebalance`` the rows are first grouped by the
+    partition columns with adaptive rebalancing: each task then writes few,
+    well-sized files (instead of every task writing a small file into every
+    day it saw), and a day holding a large share of the rows is split over
+    several tasks.
     """
+    if rebalance and partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -46,7 +53,7 @@ def write_archive(df: DataFrame, path: str, day_col: str = "archive_day",
                   max_records_per_file: int = 100_000) -> None:
     """Gzip-compressed JSON lines, one folder per ``day_col`` value, at most
     ``max_records_per_file`` records per file.  Times are written in UTC."""
-    (df.write.mode("append")
+    (df.hint("rebalance", day_col).write.mode("append")
      .option("compression", "gzip")
      .option("maxRecordsPerFile", max_records_per_file)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -79,3 +79,18 @@ def test_read_text_files_skips_nothing_and_strips_cr(spark, tmp_path):
         fh.write(b"g1\ng2\n")
     rows = read_text_files(spark, str(tmp_path)).orderBy("file_path", "line_order").collect()
     assert [r["message"] for r in rows] == ["one", "", "two", "three", "g1", "g2"]
+
+
+def test_dashboard_over_index_prunes_days(spark, small_dir, tmp_path):
+    import datetime as dt
+    from logmill.plans.access import access_dashboard_from_index
+    out = str(tmp_path / "access")
+    ingest.ingest_access_logs(spark, small_dir, out)
+    start = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2024, 3, 16, 23, 59, 59, 999999, tzinfo=dt.timezone.utc)
+    panels = access_dashboard_from_index(spark, out, start, end)
+    plan = panels._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(route" in plan and "event_date" in plan.split("PartitionFilters")[1]
+    total = panels.filter(F.col("panel") == "total_visitors").first()["value"]
+    from logmill.plans.access import time_range
+    assert total == time_range(spark, small_dir, start, end).count()
