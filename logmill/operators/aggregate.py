@@ -142,6 +142,33 @@ def auto_histogram(df: DataFrame, ts: str, metrics: dict[str, Column],
             .withColumn("width_seconds", F.lit(width).cast("long")))
 
 
+def auto_histogram_of_sums(df: DataFrame, ts: str, value: str, out: str,
+                           bucket_alias: str = "bucket") -> DataFrame:
+    """Automatic-width histogram of ``sum(value)`` (0 when all values are null), reading the input once.
+
+    Every width is a whole number of seconds and buckets start at the epoch,
+    so the events are first summed per second — a partial aggregate that
+    shrinks the data to at most one row per second of the covered period —
+    and that table is checkpointed to the shared checkpoint folder.  The
+    time range and the final buckets are then computed from the small
+    table instead of scanning the input twice.
+    """
+    seconds = F.floor(F.unix_micros(F.col(ts)) / F.lit(1_000_000))
+    per_second = (df.filter(F.col(ts).isNotNull())
+                  .groupBy(seconds.alias("_s"))
+                  .agg(F.sum(value).alias("_v"),
+                       F.min(F.unix_micros(F.col(ts))).alias("_lo"),
+                       F.max(F.unix_micros(F.col(ts))).alias("_hi"))
+                  .checkpoint(eager=True))
+    row = per_second.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    span = 0.0 if row is None or row["lo"] is None else (row["hi"] - row["lo"]) / 1_000_000
+    width = auto_width(span)
+    start = F.col("_s") - F.pmod(F.col("_s"), F.lit(width))
+    return (per_second.groupBy(F.timestamp_seconds(start).alias(bucket_alias))
+            .agg(F.coalesce(F.sum("_v"), F.lit(0)).cast("long").alias(out))
+            .select(bucket_alias, F.lit(width).cast("long").alias("width_seconds"), out))
+
+
 def dense_histogram(spark: SparkSession, df: DataFrame, ts: str, width_seconds: int,
                     metrics: dict[str, Column], zero: dict[str, Column],
                     bucket_alias: str = "bucket") -> DataFrame:

@@ -9,8 +9,12 @@ from logmill.functions.grok import evaluate_once
 from logmill.functions.net import ipv4_to_long
 from logmill.session import has_at_most
 
-# Ranges are keyed by the /16 block(s) they cover, so the range lookup is an
-# equi-join on the block followed by a bounds check, never a nested loop.
+# Ranges are keyed by the address blocks they cover, so the range lookup is
+# an equi-join on the block followed by a bounds check, never a nested loop.
+# Blocks are /24, /20 or /16 prefixes (the address shifted right by 8, 12 or
+# 16 bits): the finest whose block table still fits the broadcast limit, so
+# each address meets as few candidate ranges as possible.
+BLOCK_SHIFTS = (8, 12, 16)
 BLOCK_BITS = 16
 # Range tables up to this many block rows are broadcast to every task.
 BROADCAST_MAX_BLOCK_ROWS = 2_000_000
@@ -24,17 +28,34 @@ MAX_RULES = 10_000
 GEO_FIELDS = ("geo_ip", "country_name", "city_name", "lat", "lon")
 
 
-def _range_blocks(ranges: DataFrame) -> DataFrame:
-    """One row per (range, /16 block it touches)."""
+def _range_blocks(ranges: DataFrame, shift: int) -> DataFrame:
+    """One row per (range, address block it touches)."""
     return ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_start", BLOCK_BITS),
-                             F.shiftright("ip_end", BLOCK_BITS))).alias("_block"),
+        F.explode(F.sequence(F.shiftright("ip_start", shift),
+                             F.shiftright("ip_end", shift))).alias("_block"),
         F.col("ip_start").alias("_ip_start"), F.col("ip_end").alias("_ip_end"),
         F.col("country_name").alias("_country_name"), F.col("city_name").alias("_city_name"),
         F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
     )
 
 
+def choose_block_shift(ranges: DataFrame, max_rows: int) -> tuple[int, bool]:
+    """The finest block size whose block table has at most ``max_rows`` rows.
+
+    One aggregate over the range table counts the block rows at every
+    candidate size exactly, which is the size bound for broadcasting.
+    Returns the shift and whether the table may be broadcast; when no size
+    fits, the coarsest is used for a shuffled join.
+    """
+    counts = ranges.agg(*[
+        F.coalesce(F.sum(F.shiftright("ip_end", k) - F.shiftright("ip_start", k) + 1), F.lit(0))
+        .alias(f"b{k}") for k in BLOCK_SHIFTS]).first()
+    for k in BLOCK_SHIFTS:
+        if counts[f"b{k}"] <= max_rows:
+            return k, True
+    return BLOCK_BITS, False
+
+
 def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
                broadcast_max_rows: int = BROADCAST_MAX_BLOCK_ROWS) -> DataFrame:
     """Attach ``geo_ip``, ``country_name``, ``city_name``, ``lat`` and ``lon``.
@@ -44,16 +65,17 @@ def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
     no range leave all five null.  Every event keeps exactly one row, since
     ranges do not overlap.
 
-    The range table is broadcast when its block rows are proven to number at
-    most ``broadcast_max_rows``; larger tables are joined by shuffling both
+    The block table is broadcast when its exact row count is at most
+    ``broadcast_max_rows``; larger tables are joined by shuffling both
     sides on the block key, where adaptive execution splits hot blocks.
     """
-    blocks = _range_blocks(ranges)
-    small = has_at_most(blocks, broadcast_max_rows)
+    ranges = ranges.filter(F.col("ip_start").isNotNull() & F.col("ip_end").isNotNull())
+    shift, small = choose_block_shift(ranges, broadcast_max_rows)
+    blocks = _range_blocks(ranges, shift)
     if small:
         blocks = F.broadcast(blocks)
     ip_num = ipv4_to_long(F.col(ip_col))
-    block = F.shiftright("_ip_num", BLOCK_BITS)
+    block = F.shiftright("_ip_num", shift)
     if not small:
         # Addresses that are not IPv4 can never match; give them distinct
         # negative keys so they spread over the shuffle instead of all

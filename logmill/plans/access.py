@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from logmill.functions.dates import utc_date
 from logmill.operators.access import parsed_only, structure_access_log
 from logmill.operators.aggregate import (
-    auto_histogram, daily_histogram, dense_histogram, geohash_grid, metric_cardinality,
+    auto_histogram, auto_histogram_of_sums, daily_histogram, dense_histogram, geohash_grid, metric_cardinality,
     metric_count, metric_sum, nested_terms, terms_over_time, top_terms)
 from logmill.operators.enrich import enrich_geo, enrich_user_agent
 from logmill.operators.filters import FieldFilter, apply_filters, as_utc, time_range as restrict_time
+from logmill.session import scratch_root
 from logmill.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -119,8 +120,13 @@ def unique_visits_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bytes_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard panel: bytes per automatically sized time bucket."""
-    return bytes_over_time_panel(access_events(spark, data_dir))
+    """Dashboard panel: bytes per automatically sized time bucket.
+
+    The raw lines are parsed once: bytes are summed per second, and the
+    width and the buckets come from that small table.
+    """
+    scratch_root(spark)
+    return auto_histogram_of_sums(access_events(spark, data_dir), "event_time", "bytes", "bytes")
 
 
 def non_200_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +306,6 @@ def access_dashboard(spark: SparkSession, data_dir: str, start: dt.datetime | No
     checkpoint folder, so the nine panel aggregates read a stored table
     instead of re-parsing the raw lines nine times.
     """
-    from logmill.session import scratch_root
     scratch_root(spark)
     events = access_events(spark, data_dir, geo=True, agent=True).select(
         "line_id", "clientip", "event_time", "response", "bytes", "geo_ip",
