@@ -94,3 +94,14 @@ def test_dashboard_over_index_prunes_days(spark, small_dir, tmp_path):
     total = panels.filter(F.col("panel") == "total_visitors").first()["value"]
     from logmill.plans.access import time_range
     assert total == time_range(spark, small_dir, start, end).count()
+
+
+def test_read_rotated_live_and_gzip_together(spark, tmp_path):
+    from logmill.sources.text import read_rotated
+    (tmp_path / "node.log").write_bytes(b"[2024-03-02T00:00:00,000][INFO ][a] live\n")
+    with gzip.open(tmp_path / "node-2024-03-01-3.log.gz", "wb") as fh:
+        fh.write(b"[2024-03-01T00:00:00,000][INFO ][a] old\n")
+    rows = {r["message"]: (r["file_day"], r["file_seq"], r["is_live"]) for r in read_rotated(spark, str(tmp_path)).collect()}
+    import datetime as dt
+    assert rows == {"[2024-03-02T00:00:00,000][INFO ][a] live": (None, None, True),
+                    "[2024-03-01T00:00:00,000][INFO ][a] old": (dt.date(2024, 3, 1), 3, False)}
