@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from logmill.operators.access import structure_access_log
 from tests.conftest import lines_df

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from logmill.operators.applog import structure_app_log
 from logmill.operators.multiline import assemble_multiline, fold_stack_traces
