@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from logmill.functions.grok import evaluate_once
 from logmill.functions.net import ipv4_to_long
-from logmill.session import has_at_most
 
 # Ranges are keyed by the address blocks they cover, so the range lookup is
 # an equi-join on the block followed by a bounds check, never a nested loop.
@@ -102,9 +101,9 @@ def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
     The rule table is small configuration, so it is read to the driver in
     one job to build expressions; its size is checked first.
     """
-    if not has_at_most(rules, MAX_RULES):
+    rows = rules.select("priority", "attribute", "pattern", "value").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
         raise ValueError(f"agent rule table has more than {MAX_RULES} rows")
-    rows = rules.select("priority", "attribute", "pattern", "value").collect()
     rows.sort(key=lambda r: r["priority"])
     by_attribute: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
