@@ -43,9 +43,9 @@ def assign_event_start(lines: DataFrame, is_start: Column, file_col: str = "file
         Window.unboundedPreceding, Window.currentRow)
     local = marked.withColumn("_local_start", F.max(own).over(running))
     # Last start of every earlier chunk of the same file: one row per chunk.
-    # It is read off the windowed rows, which are already partitioned by
-    # (file, chunk), so the lines are neither scanned nor shuffled again.
-    per_chunk = local.groupBy(file_col, "_chunk").agg(F.max("_local_start").alias("_chunk_last"))
+    # A partial aggregate over the lines (no window), so its shuffle carries
+    # one row per (file, chunk) per task.
+    per_chunk = marked.groupBy(file_col, "_chunk").agg(F.max(own).alias("_chunk_last"))
     before = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = per_chunk.select(file_col, "_chunk",
