@@ -105,3 +105,27 @@ def test_read_rotated_live_and_gzip_together(spark, tmp_path):
     import datetime as dt
     assert rows == {"[2024-03-02T00:00:00,000][INFO ][a] live": (None, None, True),
                     "[2024-03-01T00:00:00,000][INFO ][a] old": (dt.date(2024, 3, 1), 3, False)}
+
+
+def test_numbered_lines_fold_raw_files(spark, tmp_path):
+    from logmill.operators.applog import structure_app_log
+    from logmill.operators.multiline import assemble_multiline
+    from logmill.sources.text import read_numbered_lines
+    # Made-up application log files; the second is gzip and starts with a continuation.
+    (tmp_path / "a.log").write_bytes(
+        b"[2024-03-01T00:00:00,000][ERROR][a.B] [n1] failed\r\njava.lang.X: y\r\n\tat a.B(B.java:1)\r\n"
+        b"[2024-03-01T00:00:01,000][INFO ][a.C] ok\n")
+    with gzip.open(tmp_path / "b-2024-03-01-2.log.gz", "wb") as fh:
+        fh.write(b"\tat cut.Frame(F.java:9)\n[2024-03-01T00:00:02,000][WARN ][a.D] [n2] w")
+    lines = read_numbered_lines(spark, str(tmp_path))
+    got = sorted((r["file_path"].rsplit("/", 1)[1], r["line_no"], r["message"]) for r in lines.collect())
+    assert got == [("a.log", 1, "[2024-03-01T00:00:00,000][ERROR][a.B] [n1] failed"),
+                   ("a.log", 2, "java.lang.X: y"), ("a.log", 3, "\tat a.B(B.java:1)"),
+                   ("a.log", 4, "[2024-03-01T00:00:01,000][INFO ][a.C] ok"),
+                   ("b-2024-03-01-2.log.gz", 1, "\tat cut.Frame(F.java:9)"),
+                   ("b-2024-03-01-2.log.gz", 2, "[2024-03-01T00:00:02,000][WARN ][a.D] [n2] w")]
+    assert lines.select("line_id").distinct().count() == 6
+    events = structure_app_log(assemble_multiline(lines)).collect()
+    by_level = sorted((e["level"], e["n_lines"], e["tags"]) for e in events if e["level"])
+    assert by_level == [("ERROR", 3, []), ("INFO", 1, []), ("WARN", 1, [])]
+    assert sum(1 for e in events if e["tags"] == ["_grokparsefailure"]) == 1
