@@ -37,9 +37,14 @@ def route_access(lines: DataFrame, ranges: DataFrame, rules: DataFrame) -> DataF
     """Parsed and enriched access records with ``route`` ('events'/'failures') and ``event_date``."""
     parsed = structure_access_log(lines)
     enriched = enrich_user_agent(enrich_geo(parsed, ranges), rules)
-    return (enriched
-            .withColumn("route", route_by_tag(F.col("tags"), PARSE_FAILURE, "failures", "events"))
-            .withColumn("event_date", utc_date(F.col("event_time"))))
+    failed = F.array_contains(F.col("tags"), PARSE_FAILURE)
+    # Lines that did not parse carry no event fields, so no device or OS either.
+    return enriched.withColumns({
+        "device": F.when(~failed, F.col("device")),
+        "os": F.when(~failed, F.col("os")),
+        "route": F.when(failed, F.lit("failures")).otherwise(F.lit("events")),
+        "event_date": utc_date(F.col("event_time")),
+    })
 
 
 def route_syslog(records: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ def test_ingest_access_routes_every_line_once(spark, small_dir, tmp_path):
     assert back.count() == total
     assert back.select("line_id").distinct().count() == total
     assert back.filter((F.col("route") == "failures") != F.col("event_date").isNull()).count() == 0
+    failures = back.filter(F.col("route") == "failures")
+    assert failures.count() > 0
+    for c in ("clientip", "event_time", "response", "bytes", "country_name", "city_name", "device", "os"):
+        assert failures.filter(F.col(c).isNotNull()).count() == 0, c
     assert os.path.isdir(os.path.join(out, "route=failures"))
     # Appending again keeps the earlier rows: nothing is overwritten.
     again = ingest.ingest_access_logs(spark, small_dir, out)
