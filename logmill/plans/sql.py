@@ -443,6 +443,84 @@ SELECT source, CAST(timezone('UTC', shipped_at) AS DATE) AS day, count(*) AS tot
 FROM rows GROUP BY 1, 2
 """
 
+ACCESS_ROUTED = """
+access_all_geo AS (
+  SELECT a.*, e.country_name, e.city_name, e.device, e.os
+  FROM access_structured a LEFT JOIN access_ua e USING (line_id)
+)
+"""
+
+INGEST_ACCESS_LOGS_SQL = _with(ACCESS_PARSED, ACCESS_AGENT, ACCESS_ROUTED) + """
+SELECT line_id, CASE WHEN len(tags) = 0 THEN 'events' ELSE 'failures' END AS route,
+       CAST(event_time AS DATE) AS event_date, clientip, event_time, response, bytes,
+       country_name, city_name, device, os
+FROM access_all_geo
+"""
+
+STREAM_ACCESS_LOGS_SQL = _with(ACCESS_PARSED, ACCESS_AGENT, ACCESS_ROUTED) + """
+SELECT line_id, CASE WHEN len(tags) = 0 THEN 'events' ELSE 'failures' END AS route,
+       CAST(event_time AS DATE) AS event_date, response, bytes, country_name, device
+FROM access_all_geo
+"""
+
+_SYSLOG_INDEX = """CASE WHEN ok THEN 'logstash-syslog-' || strftime(event_time, '%Y.%m.%d')
+       ELSE 'logstash-parse-failures-' || strftime(timezone('UTC', shipped_at), '%Y.%m.%d') END"""
+
+INGEST_SYSLOG_SQL = _with(SYSLOG_PARSED) + f"""
+SELECT line_id, {_SYSLOG_INDEX} AS index_name, event_time, logsource, program, pid, message, tags
+FROM syslog_structured
+"""
+
+STREAM_SYSLOG_SQL = _with(SYSLOG_PARSED) + f"""
+SELECT line_id, {_SYSLOG_INDEX} AS index_name, event_time, program, message FROM syslog_structured
+"""
+
+WRITE_INDEX_SQL = _with(SYSLOG_PARSED) + """
+SELECT line_id, CAST(event_time AS DATE) AS event_date, event_time, logsource, program, pid, message
+FROM syslog_events
+"""
+
+INGEST_APP_LOGS_SQL = _with(APP_PARSED) + """
+SELECT event_id, CASE WHEN ok THEN 'events' ELSE 'failures' END AS route, file_path,
+       CAST(event_time AS DATE) AS event_date, event_time, level, logger, node, n_lines, message
+FROM app_structured
+"""
+
+STREAM_APP_LOGS_SQL = _with(APP_PARSED) + """
+SELECT event_id, CASE WHEN ok THEN 'events' ELSE 'failures' END AS route,
+       CAST(event_time AS DATE) AS event_date, level, logger, n_lines
+FROM app_structured
+"""
+
+REINDEX_ROTATED_LOGS_SQL = _with(APP_PARSED) + r"""
+SELECT event_id, file_path,
+  CASE WHEN regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)-(\d{4}-\d{2}-\d{2})-(\d+)\.log\.gz$')
+       THEN try_strptime(regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)-(\d{4}-\d{2}-\d{2})-(\d+)\.log\.gz$', 2), '%Y-%m-%d')::DATE END AS file_day,
+  CASE WHEN regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)-(\d{4}-\d{2}-\d{2})-(\d+)\.log\.gz$')
+       THEN TRY_CAST(regexp_extract(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)-(\d{4}-\d{2}-\d{2})-(\d+)\.log\.gz$', 3) AS INTEGER) END AS file_seq,
+  NOT regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)-(\d{4}-\d{2}-\d{2})-(\d+)\.log\.gz$')
+    AND regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^(.*)\.log$') AS is_live,
+  CAST(event_time AS DATE) AS event_date
+FROM app_structured
+"""
+
+ARCHIVE_DAILY_SQL = _with(APP_PARSED) + """
+SELECT event_id, CAST(event_time AS DATE) AS archive_day, event_time, level, logger, node, message
+FROM app_structured
+"""
+
+UNION_SOURCES_SQL = _with(ACCESS_PARSED, SYSLOG_PARSED, APP_PARSED) + """
+SELECT 'access' AS source, line_id AS id, event_time, message, tags, clientip, response,
+       NULL::VARCHAR AS logsource, NULL::VARCHAR AS program, NULL::VARCHAR AS level, NULL::VARCHAR AS logger
+FROM access_structured
+UNION ALL
+SELECT 'syslog', line_id, event_time, message, tags, NULL, NULL, logsource, program, NULL, NULL
+FROM syslog_structured
+UNION ALL
+SELECT 'app', event_id, event_time, message, tags, NULL, NULL, NULL, NULL, level, logger
+FROM app_structured
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -479,4 +557,14 @@ QUERIES: dict[str, str] = {
     "exception_types": EXCEPTION_TYPES_SQL,
     "filter_severity": FILTER_SEVERITY_SQL,
     "parse_failure_report": PARSE_FAILURE_REPORT_SQL,
+    "ingest_access_logs": INGEST_ACCESS_LOGS_SQL,
+    "stream_access_logs": STREAM_ACCESS_LOGS_SQL,
+    "ingest_syslog": INGEST_SYSLOG_SQL,
+    "stream_syslog": STREAM_SYSLOG_SQL,
+    "write_index": WRITE_INDEX_SQL,
+    "ingest_app_logs": INGEST_APP_LOGS_SQL,
+    "stream_app_logs": STREAM_APP_LOGS_SQL,
+    "reindex_rotated_logs": REINDEX_ROTATED_LOGS_SQL,
+    "archive_daily": ARCHIVE_DAILY_SQL,
+    "union_sources": UNION_SOURCES_SQL,
 }
