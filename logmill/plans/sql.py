@@ -521,6 +521,35 @@ SELECT 'app', event_id, event_time, message, tags, NULL, NULL, NULL, NULL, level
 FROM app_structured
 """
 
+
+def _geohash_sql(precision: int) -> str:
+    """Geohash of (lat, lon) as a DuckDB expression: cell indices by scaling, then bits
+    interleaved longitude first and read five at a time."""
+    bits = 5 * precision
+    lon_bits, lat_bits = (bits + 1) // 2, bits // 2
+    lon_idx = f"least(floor((lon + 180) / 360 * {2 ** lon_bits})::BIGINT, {2 ** lon_bits - 1})"
+    lat_idx = f"least(floor((lat + 90) / 180 * {2 ** lat_bits})::BIGINT, {2 ** lat_bits - 1})"
+    terms = []
+    for i in range(bits):
+        src, width = (lon_idx, lon_bits) if i % 2 == 0 else (lat_idx, lat_bits)
+        terms.append(f"((((({src}) >> {width - 1 - i // 2}) & 1)) << {bits - 1 - i})")
+    # All bit operators share one precedence level here, so every term is parenthesised.
+    code = " | ".join(terms)
+    chars = [f"substr('0123456789bcdefghjkmnpqrstuvwxyz', ((({code}) >> {5 * (precision - 1 - j)}) & 31)::INTEGER + 1, 1)"
+             for j in range(precision)]
+    return " || ".join(chars)
+
+
+TRAFFIC_BY_LOCATION_SQL = _with(ACCESS_PARSED) + f"""
+SELECT {_geohash_sql(2)} AS geohash, count(*) AS hits
+FROM access_geo WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1
+"""
+
+TRAFFIC_BY_GEOHASH5_SQL = _with(ACCESS_PARSED) + f"""
+SELECT {_geohash_sql(5)} AS geohash, count(*) AS hits
+FROM access_geo WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -567,4 +596,6 @@ QUERIES: dict[str, str] = {
     "reindex_rotated_logs": REINDEX_ROTATED_LOGS_SQL,
     "archive_daily": ARCHIVE_DAILY_SQL,
     "union_sources": UNION_SOURCES_SQL,
+    "traffic_by_location": TRAFFIC_BY_LOCATION_SQL,
+    "traffic_by_geohash5": TRAFFIC_BY_GEOHASH5_SQL,
 }
