@@ -281,8 +281,10 @@ def dashboard_panels(events: DataFrame, start: dt.datetime | None = None,
               value=F.col("visitors"), rank=F.col("rank")),
         shape(bytes_over_time_panel(events, bounds), "bytes_over_time", bucket=F.col("bucket"),
               value=F.col("bytes"), group_value=F.col("width_seconds")),
+        # The day becomes its UTC midnight, whatever the session time zone.
         shape(non_200_over_time_panel(events), "non_200_over_time",
-              bucket=F.col("bucket"), key=F.col("response"), value=F.col("hits")),
+              bucket=F.timestamp_seconds(F.unix_date(F.col("bucket")).cast("long") * 86400),
+              key=F.col("response"), value=F.col("hits")),
         shape(traffic_by_country_device_panel(events), "traffic_by_country_device",
               key=F.col("country"), sub_key=F.col("device"), value=F.col("hits"),
               group_value=F.col("country_hits")),
