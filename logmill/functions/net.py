@@ -14,7 +14,7 @@ def ipv4_to_long(ip: Column) -> Column:
     text give null.
     """
     parts = F.split(ip, r"\.")
-    octets = [F.try_element_at(parts, F.lit(i)).cast("long") for i in range(1, 5)]
+    octets = [F.try_element_at(parts, F.lit(i)).try_cast("long") for i in range(1, 5)]
     in_range = None
     for o in octets:
         cond = o <= F.lit(255)

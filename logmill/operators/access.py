@@ -82,7 +82,7 @@ def structure_access_log(lines: DataFrame, message: str = "message") -> DataFram
         "verb": verb,
         "request": target,
         "httpversion": version,
-        "response": g(6).cast("int"),
+        "response": g(6).try_cast("int"),
         "bytes": null_if_dash(g(7)).try_cast("bigint"),
         "referrer": null_if_dash(g(8)),
         "agent": null_if_dash(g(9)),

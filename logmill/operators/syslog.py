@@ -35,8 +35,8 @@ def structure_syslog(lines: DataFrame, year: int = 2024, zone: str = "UTC",
         return group(groups, i)
 
     ts = F.try_make_timestamp(
-        F.lit(year), month_number(at(g_col, 1)), at(g_col, 2).cast("int"),
-        at(g_col, 3).cast("int"), at(g_col, 4).cast("int"), at(g_col, 5).cast("decimal(16,6)"),
+        F.lit(year), month_number(at(g_col, 1)), at(g_col, 2).try_cast("int"),
+        at(g_col, 3).try_cast("int"), at(g_col, 4).try_cast("int"), at(g_col, 5).try_cast("decimal(16,6)"),
         F.lit(zone))
     staged = evaluate_once(lines, {"_m": line.rlike(SYSLOG_LINE), "_g": g_col, "_ts": ts})
     ok = F.col("_m") & F.col("_ts").isNotNull()
