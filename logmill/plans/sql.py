@@ -550,6 +550,63 @@ SELECT {_geohash_sql(5)} AS geohash, count(*) AS hits
 FROM access_geo WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1
 """
 
+# Server-log lines with their top-level keys and values in written order, so
+# that the last of duplicate keys can be picked (DuckDB's own lookup keeps the first).
+SERVER_KEYS = """
+server_obj AS (
+  SELECT line_id, dataset, message,
+    coalesce(json_valid(message) AND starts_with(ltrim(message), '{'), false) AS obj
+  FROM server_json_lines
+),
+server_kv AS (
+  SELECT *, CASE WHEN obj THEN json_keys(message) END AS ks,
+            CASE WHEN obj THEN json_extract(message, '$.*') END AS vs
+  FROM server_obj
+),
+server_last AS (
+  SELECT *,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'message') AS i_message,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'error.message') AS i_error_message,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'error') AS i_error,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster.name') AS i_cluster_name,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster.uuid') AS i_cluster_uuid,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster') AS i_cluster,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'node.name') AS i_node_name,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'node') AS i_node,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'log.level') AS i_log_level,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'log') AS i_log,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'event.dataset') AS i_event_dataset,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'event') AS i_event
+  FROM server_kv
+)
+"""
+
+DECODE_JSON_SQL = _with(SERVER_KEYS) + """
+SELECT line_id, obj AS is_object,
+  CASE WHEN obj THEN (CASE WHEN len(i_message) > 0 THEN vs[i_message[-1]] ->> '$' END)
+       ELSE message END AS message,
+  CASE WHEN obj THEN len(list_distinct(ks)) END::INTEGER AS key_count,
+  CASE WHEN NOT obj THEN 'Error while parsing JSON'
+       ELSE coalesce(CASE WHEN len(i_error_message) > 0 THEN vs[i_error_message[-1]] ->> '$' END,
+                     CASE WHEN len(i_error) > 0 THEN vs[i_error[-1]] ->> '$.message' END) END AS error_message
+FROM server_last
+"""
+
+EXPAND_DOTS_SQL = _with(SERVER_KEYS) + """
+SELECT line_id,
+  coalesce(CASE WHEN len(i_cluster_name) > 0 THEN vs[i_cluster_name[-1]] ->> '$' END,
+           CASE WHEN len(i_cluster) > 0 THEN vs[i_cluster[-1]] ->> '$.name' END) AS cluster_name,
+  coalesce(CASE WHEN len(i_cluster_uuid) > 0 THEN vs[i_cluster_uuid[-1]] ->> '$' END,
+           CASE WHEN len(i_cluster) > 0 THEN vs[i_cluster[-1]] ->> '$.uuid' END) AS cluster_uuid,
+  coalesce(CASE WHEN len(i_node_name) > 0 THEN vs[i_node_name[-1]] ->> '$' END,
+           CASE WHEN len(i_node) > 0 THEN vs[i_node[-1]] ->> '$.name' END) AS node_name,
+  coalesce(CASE WHEN len(i_log_level) > 0 THEN vs[i_log_level[-1]] ->> '$' END,
+           CASE WHEN len(i_log) > 0 THEN vs[i_log[-1]] ->> '$.level' END) AS log_level,
+  coalesce(CASE WHEN len(i_event_dataset) > 0 THEN vs[i_event_dataset[-1]] ->> '$' END,
+           CASE WHEN len(i_event) > 0 THEN vs[i_event[-1]] ->> '$.dataset' END) AS event_dataset
+FROM server_last WHERE obj
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -598,4 +655,6 @@ QUERIES: dict[str, str] = {
     "union_sources": UNION_SOURCES_SQL,
     "traffic_by_location": TRAFFIC_BY_LOCATION_SQL,
     "traffic_by_geohash5": TRAFFIC_BY_GEOHASH5_SQL,
+    "decode_json": DECODE_JSON_SQL,
+    "expand_dots": EXPAND_DOTS_SQL,
 }
