@@ -568,6 +568,7 @@ server_last AS (
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'message') AS i_message,
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'error.message') AS i_error_message,
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'error') AS i_error,
+    list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'error.stack_trace') AS i_stack_trace,
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster.name') AS i_cluster_name,
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster.uuid') AS i_cluster_uuid,
     list_filter(range(1, len(ks) + 1), lambda i: ks[i] = 'cluster') AS i_cluster,
@@ -607,6 +608,23 @@ SELECT line_id,
 FROM server_last WHERE obj
 """
 
+JOIN_STACK_TRACE_SQL = _with(SERVER_KEYS) + """
+, traces AS (
+  SELECT line_id,
+    coalesce(CASE WHEN len(i_stack_trace) > 0 THEN json_extract(vs[i_stack_trace[-1]], '$') END,
+             CASE WHEN len(i_error) > 0 THEN json_extract(vs[i_error[-1]], '$.stack_trace') END) AS v
+  FROM server_last WHERE obj
+), joined AS (
+  SELECT line_id,
+    CASE WHEN json_type(v) = 'ARRAY' THEN array_to_string(json_extract_string(v, '$[*]'), chr(10))
+         WHEN json_type(v) = 'NULL' THEN NULL
+         ELSE json_extract_string(v, '$') END AS stack_trace
+  FROM traces WHERE v IS NOT NULL
+)
+SELECT line_id, stack_trace, len(string_split(stack_trace, chr(10)))::INTEGER AS n_frames
+FROM joined WHERE stack_trace IS NOT NULL
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -657,4 +675,5 @@ QUERIES: dict[str, str] = {
     "traffic_by_geohash5": TRAFFIC_BY_GEOHASH5_SQL,
     "decode_json": DECODE_JSON_SQL,
     "expand_dots": EXPAND_DOTS_SQL,
+    "join_stack_trace": JOIN_STACK_TRACE_SQL,
 }
