@@ -554,7 +554,7 @@ FROM access_geo WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1
 # that the last of duplicate keys can be picked (DuckDB's own lookup keeps the first).
 SERVER_KEYS = """
 server_obj AS (
-  SELECT line_id, dataset, message,
+  SELECT line_id, dataset, namespace, message,
     coalesce(json_valid(message) AND starts_with(ltrim(message), '{'), false) AS obj
   FROM server_json_lines
 ),
@@ -625,6 +625,161 @@ SELECT line_id, stack_trace, len(string_split(stack_trace, chr(10)))::INTEGER AS
 FROM joined WHERE stack_trace IS NOT NULL
 """
 
+
+def _last(key: str) -> str:
+    """JSON value of the last top-level ``key`` (NULL when absent)."""
+    return f"vs[list_filter(range(1, len(ks) + 1), lambda i: ks[i] = '{key}')[-1]]"
+
+
+def _text(dotted: str, *nested: str) -> str:
+    """Text of the dotted key, else of the nested spelling (last duplicates win at the top)."""
+    first = f"json_extract_string({_last(dotted)}, '$')"
+    if not nested:
+        return first
+    path = "$." + ".".join(nested[1:])
+    return f"coalesce({first}, json_extract_string({_last(nested[0])}, '{path}'))"
+
+
+_GC_OVER = r"\[gc\]\[([+-]?\d+(?:\.\d+)?)\] overhead, spent \[([+-]?\d+(?:\.\d+)?)(.*?)\] collecting in the last \[([+-]?\d+(?:\.\d+)?)(.*?)\]"
+_GC_YOUNG = r"(?s)\[gc\]\[young\]\[([+-]?\d+(?:\.\d+)?)\]\[([+-]?\d+(?:\.\d+)?)\]\s*(.*)"
+_INDEX = r"^\[([a-zA-Z0-9_.-]*)(?:\]|/([^\]]*)\])"
+
+SERVER_NORMALIZED = f"""
+server_fields AS (
+  SELECT line_id, namespace, obj, message AS raw,
+    coalesce(CASE WHEN obj THEN {_text("event.dataset", "event", "dataset")} END, dataset) AS ds,
+    CASE WHEN obj THEN {_text("message")} ELSE message END AS msg0,
+    CASE WHEN obj THEN {_text("@timestamp")} END AS ts_text,
+    CASE WHEN NOT obj THEN 'Error while parsing JSON'
+         ELSE {_text("error.message", "error", "message")} END AS json_err,
+    CASE WHEN obj THEN coalesce({_last("error.stack_trace")}, json_extract({_last("error")}, '$.stack_trace')) END AS trace,
+    CASE WHEN obj THEN coalesce(nullif({_text("level")}, ''), {_text("log.level", "log", "level")}) END AS log_level,
+    CASE WHEN obj THEN coalesce(nullif({_text("cluster.name", "cluster", "name")}, ''),
+      {_text("elasticsearch.cluster.name", "elasticsearch", "cluster", "name")}) END AS cluster_name,
+    CASE WHEN obj THEN coalesce(nullif({_text("cluster.uuid", "cluster", "uuid")}, ''),
+      {_text("elasticsearch.cluster.uuid", "elasticsearch", "cluster", "uuid")}) END AS cluster_uuid,
+    CASE WHEN obj THEN coalesce(nullif({_text("node.name", "node", "name")}, ''),
+      {_text("elasticsearch.node.name", "elasticsearch", "node", "name")}) END AS node_name,
+    CASE WHEN obj THEN coalesce(nullif({_text("node.id", "node", "id")}, ''),
+      {_text("elasticsearch.node.id", "elasticsearch", "node", "id")}) END AS node_id,
+    CASE WHEN obj THEN coalesce(nullif({_text("component")}, ''),
+      {_text("elasticsearch.component", "elasticsearch", "component")}) END AS component,
+    CASE WHEN obj THEN {_text("elasticsearch.index.name", "elasticsearch", "index", "name")} END AS es_index_name,
+    CASE WHEN obj THEN {_text("elasticsearch.index.id", "elasticsearch", "index", "id")} END AS es_index_id
+  FROM server_kv
+),
+server_gc AS (
+  SELECT *,
+    coalesce(regexp_matches(msg0, '{_GC_OVER}'), false) AS is_over,
+    NOT coalesce(regexp_matches(msg0, '{_GC_OVER}'), false)
+      AND coalesce(regexp_matches(msg0, '{_GC_YOUNG}'), false) AS is_young,
+    coalesce(regexp_matches(msg0, '{_INDEX}'), false) AS has_ref
+  FROM server_fields WHERE ds IS NULL OR ds = 'elasticsearch.server'
+),
+server_normalized AS (
+  SELECT line_id, namespace, ds IS NULL AS failed,
+    CASE WHEN ds IS NOT NULL AND regexp_matches(trim(ts_text), '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}')
+         THEN timezone('UTC', TRY_CAST(trim(ts_text) AS TIMESTAMPTZ)) END AS event_time,
+    CASE WHEN ds IS NOT NULL AND is_young THEN regexp_extract(msg0, '{_GC_YOUNG}', 3) ELSE msg0 END AS message,
+    ds AS dataset,
+    CASE WHEN ds IS NOT NULL THEN 'elasticsearch' END AS service_type,
+    CASE WHEN ds IS NOT NULL THEN log_level END AS log_level,
+    CASE WHEN ds IS NULL THEN coalesce(nullif(json_err, ''),
+           'cannot evaluate the dataset condition: the event has no event.dataset')
+         ELSE json_err END AS error_message,
+    CASE WHEN ds IS NOT NULL THEN
+      CASE WHEN json_type(trace) = 'ARRAY' THEN array_to_string(json_extract_string(trace, '$[*]'), chr(10))
+           WHEN json_type(trace) = 'NULL' THEN NULL ELSE json_extract_string(trace, '$') END END AS stack_trace,
+    CASE WHEN ds IS NOT NULL THEN cluster_name END AS cluster_name,
+    CASE WHEN ds IS NOT NULL THEN cluster_uuid END AS cluster_uuid,
+    CASE WHEN ds IS NOT NULL THEN node_name END AS node_name,
+    CASE WHEN ds IS NOT NULL THEN node_id END AS node_id,
+    CASE WHEN ds IS NOT NULL THEN component END AS component,
+    CASE WHEN ds IS NOT NULL THEN coalesce(es_index_name,
+      CASE WHEN NOT is_over AND NOT is_young AND has_ref THEN nullif(regexp_extract(msg0, '{_INDEX}', 1), '') END) END AS index_name,
+    CASE WHEN ds IS NOT NULL THEN coalesce(es_index_id,
+      CASE WHEN NOT is_over AND NOT is_young AND has_ref THEN nullif(regexp_extract(msg0, '{_INDEX}', 2), '') END) END AS index_id,
+    CASE WHEN ds IS NOT NULL AND is_over THEN regexp_extract(msg0, '{_GC_OVER}', 1) END AS gc_overhead_seq,
+    CASE WHEN ds IS NOT NULL AND is_over THEN TRY_CAST(regexp_extract(msg0, '{_GC_OVER}', 2) AS DOUBLE) END AS gc_collection_time,
+    CASE WHEN ds IS NOT NULL AND is_over THEN regexp_extract(msg0, '{_GC_OVER}', 3) END AS gc_collection_unit,
+    CASE WHEN ds IS NOT NULL AND is_over THEN TRY_CAST(regexp_extract(msg0, '{_GC_OVER}', 4) AS DOUBLE) END AS gc_observation_time,
+    CASE WHEN ds IS NOT NULL AND is_over THEN regexp_extract(msg0, '{_GC_OVER}', 5) END AS gc_observation_unit,
+    CASE WHEN ds IS NOT NULL AND is_young THEN regexp_extract(msg0, '{_GC_YOUNG}', 1) END AS gc_young_one,
+    CASE WHEN ds IS NOT NULL AND is_young THEN regexp_extract(msg0, '{_GC_YOUNG}', 2) END AS gc_young_two
+  FROM server_gc
+)
+"""
+
+NORMALIZE_SERVER_LOG_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT line_id, event_time, message, dataset, service_type, log_level, error_message, stack_trace,
+       cluster_name, cluster_uuid, node_name, node_id, component, index_name, index_id,
+       gc_overhead_seq, gc_collection_time, gc_collection_unit, gc_observation_time,
+       gc_observation_unit, gc_young_one, gc_young_two
+FROM server_normalized
+"""
+
+EXTRACT_GC_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT line_id, CASE WHEN gc_overhead_seq IS NOT NULL THEN 'overhead' ELSE 'young' END AS gc_kind,
+       gc_overhead_seq AS overhead_seq, gc_collection_time AS collection_time,
+       gc_collection_unit AS collection_unit, gc_observation_time AS observation_time,
+       gc_observation_unit AS observation_unit, gc_young_one AS young_one, gc_young_two AS young_two,
+       message
+FROM server_normalized
+WHERE NOT failed AND (gc_overhead_seq IS NOT NULL OR gc_young_one IS NOT NULL)
+"""
+
+EXTRACT_INDEX_REF_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT line_id, index_name, index_id FROM server_normalized
+WHERE gc_overhead_seq IS NULL AND gc_young_one IS NULL
+"""
+
+GC_OVERHEAD_BY_NODE_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT node_name, CAST(event_time AS DATE) AS day, count(*) AS reports,
+       sum(ms) AS total_ms, max(ms) AS max_ms
+FROM (SELECT *, CASE gc_collection_unit WHEN 'ms' THEN gc_collection_time
+                                        WHEN 's' THEN gc_collection_time * 1000 END AS ms
+      FROM server_normalized WHERE NOT failed AND gc_overhead_seq IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+SERVER_ERRORS_BY_COMPONENT_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT day, component, events FROM (
+  SELECT CAST(event_time AS DATE) AS day, component, count(*) AS events
+  FROM server_normalized WHERE NOT failed AND log_level = 'ERROR' AND component IS NOT NULL
+  GROUP BY 1, 2)
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY events DESC, component COLLATE "binary") <= 5
+"""
+
+INDEX_ACTIVITY_SQL = _with(SERVER_KEYS, SERVER_NORMALIZED) + """
+SELECT index_name, count(*) AS events, count(DISTINCT node_name) AS nodes,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM server_normalized WHERE NOT failed AND index_name IS NOT NULL GROUP BY 1
+"""
+
+# Only lines of the enabled server dataset's files, labelled with that dataset.
+SERVER_COLLECTED = r"""
+server_collected AS (
+  SELECT line_id, file_path, line_no, 'elasticsearch.server' AS dataset, namespace, shipped_at, message
+  FROM server_json_lines
+  WHERE regexp_matches(file_path, '^/var/log/elasticsearch/[^/]*/[^/]*_server\.json$')
+)
+"""
+
+INGEST_SERVER_LOGS_SQL = _with(SERVER_COLLECTED, SERVER_KEYS.replace("FROM server_json_lines", "FROM server_collected"),
+                               SERVER_NORMALIZED) + """
+SELECT line_id, 'logs-elasticsearch.server-' || namespace AS index_name,
+       CAST(event_time AS DATE) AS event_date, event_time, message, log_level, component,
+       cluster_name, node_name, index_name AS index_name_ref, error_message
+FROM server_normalized
+"""
+
+STREAM_SERVER_LOGS_SQL = _with(SERVER_COLLECTED, SERVER_KEYS.replace("FROM server_json_lines", "FROM server_collected"),
+                               SERVER_NORMALIZED) + """
+SELECT line_id, 'logs-elasticsearch.server-' || namespace AS index_name, event_time, message,
+       log_level, error_message
+FROM server_normalized
+"""
+
 QUERIES: dict[str, str] = {
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
@@ -676,4 +831,12 @@ QUERIES: dict[str, str] = {
     "decode_json": DECODE_JSON_SQL,
     "expand_dots": EXPAND_DOTS_SQL,
     "join_stack_trace": JOIN_STACK_TRACE_SQL,
+    "normalize_server_log": NORMALIZE_SERVER_LOG_SQL,
+    "extract_gc": EXTRACT_GC_SQL,
+    "extract_index_ref": EXTRACT_INDEX_REF_SQL,
+    "gc_overhead_by_node": GC_OVERHEAD_BY_NODE_SQL,
+    "server_errors_by_component": SERVER_ERRORS_BY_COMPONENT_SQL,
+    "index_activity": INDEX_ACTIVITY_SQL,
+    "ingest_server_logs": INGEST_SERVER_LOGS_SQL,
+    "stream_server_logs": STREAM_SERVER_LOGS_SQL,
 }
