@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logmill.llm.tables import store
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_SCHEMA = "block LONG, ids BINARY, sizes BINARY, body BINARY"
 MESSAGE_SCHEMA = "bucket INT, block LONG, kind INT, keys BINARY, marks BINARY"
 
