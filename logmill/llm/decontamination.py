@@ -1,10 +1,9 @@
 """Training texts that hold benchmark items: BM25 retrieval with block bounds, then overlap.
 
 The benchmark items are indexed, and every passage of every training text is a query.
-An item's score is the share of its own best BM25 score that the passage reaches.  Passages
-are skipped in three steps, none of which can lose an item above the threshold: by a
-running sum of the best scores of rare terms, by the best scores in each block of
-postings, and only then by the items' own scores.  Retrieved items are verified by the
+An item's score is the share of its own best BM25 score that the passage reaches.  Most
+passages are skipped by the best scores in the blocks of postings, which can't lose an item
+above the threshold; only the items of the blocks that are left are scored one by one.  Retrieved items are verified by the
 share of their question and their answer that the text repeats word for word.
 """
 
@@ -26,11 +25,11 @@ LEAST_OVERLAP = 0.5
 #: Share of the question that tells a leak even where the answer is missing.
 WHOLE_QUESTION = 0.8
 GRAM = 5
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 4
 #: Items that are indexed and sent to the executors together; larger benchmarks take several rounds.
-SHARD_ITEMS = 20000
-#: Terms in more than this share of all items are bounded together instead of one by one.
-COMMON = 0.1
+SHARD_ITEMS = 5000
+#: Share of an item's score that its most common terms may hold without being in the postings.
+SLACK = 0.2
 K1, B = 1.2, 0.75
 LEAK_SCHEMA = "doc_id LONG, item_id LONG, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
 
@@ -59,7 +58,12 @@ def split_item(text: str) -> tuple[str, str]:
 
 
 class BenchmarkIndex:
-    """Postings of some benchmark items, with bounds for each term and block of items."""
+    """Postings of some benchmark items in blocks, with bounds that skip most passages.
+
+    Each item's most common terms, up to ``SLACK`` of its score together, are left out of the
+    postings and added to its bound instead.  A posting is a block of items with the best
+    score that the term has for one of them.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
         words = [(i, t, _words(t)) for i, t in items]
@@ -68,39 +72,55 @@ class BenchmarkIndex:
         self.parts = [tuple(_grams(_words(part)) for part in split_item(t)) for _, t, _ in words]
         self.terms = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(w for _, _, w in words)]))
         sizes = np.array([len(w) for _, _, w in words], dtype=np.float64)
-        self.passage = max(PASSAGE_WORDS, int(sizes.max(initial=0)))
+        self.half = max(PASSAGE_WORDS, int(sizes.max(initial=0)) + 1) // 2
         counts = [np.unique(np.searchsorted(self.terms, w), return_counts=True) for _, _, w in words]
         frequency = np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *(t for t, _ in counts)]), minlength=len(self.terms))
         idf = np.log(1 + (len(words) - frequency + 0.5) / (frequency + 0.5))
-        common = frequency > max(COMMON * len(words), 1)
-        self.best = np.zeros(len(self.terms) + 1)
-        self.common_most = 0.0
-        self.postings: dict[int, dict[int, tuple[float, list[tuple[int, float]]]]] = {}
+        #: For each item, its terms and their scores, which add up to 1.
+        self.items: list[tuple[np.ndarray, np.ndarray]] = []
+        postings: dict[int, dict[int, float]] = {}
+        self.needed = np.full(-(-len(words) // BLOCK_ITEMS), LEAST_SCORE)
         for item, (terms, tf) in enumerate(counts):
-            impact = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[item] / sizes.mean()))
-            impact /= impact.sum()
-            self.common_most = max(self.common_most, float(impact[common[terms]].sum()))
-            rare = ~common[terms]
-            self.best[terms[rare]] = np.maximum(self.best[terms[rare]], impact[rare])
-            for term, score in zip(terms.tolist(), impact.tolist()):
-                blocks = self.postings.setdefault(term, {})
-                bound, members = blocks.get(item // BLOCK_ITEMS, (0.0, []))
-                blocks[item // BLOCK_ITEMS] = (max(bound, score), [*members, (item, score)])
-
-    def _retrieve(self, terms: np.ndarray) -> dict[int, float]:
-        """Items whose score for a passage reaches the threshold."""
+            score = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+            score /= score.sum()
+            self.items.append((terms, score))
+            common = np.argsort(-frequency[terms], kind="stable")
+            left_out = common[np.cumsum(score[common]) <= SLACK]
+            block = item // BLOCK_ITEMS
+            self.needed[block] = min(self.needed[block], LEAST_SCORE - score[left_out].sum())
+            for k in set(range(len(terms))) - set(left_out.tolist()):
+                blocks = postings.setdefault(int(terms[k]), {})
+                blocks[block] = max(blocks.get(block, 0.0), float(score[k]))
+        lengths = np.array([len(postings.get(t, ())) for t in range(len(self.terms) + 1)], dtype=np.int64)
+        self.first = np.concatenate(([0], np.cumsum(lengths)))
+        self.blocks = np.array([b for t in range(len(self.terms)) for b in postings.get(t, ())], dtype=np.int64)
+        self.bounds = np.array([s for t in range(len(self.terms)) for s in postings.get(t, {}).values()])
+
+    def retrieve(self, terms: np.ndarray) -> dict[int, float]:
+        """Best score of each item that reaches the threshold in some passage of a text.
+
+        Passages are two halves long and begin at every half.
+        """
         found: dict[int, float] = {}
-        bounds: dict[int, float] = {}
-        terms = np.unique(terms).tolist()
-        for term in terms:
-            for block, (bound, _) in self.postings.get(term, {}).items():
-                bounds[block] = bounds.get(block, 0.0) + bound
-        for block in (b for b, bound in bounds.items() if bound >= LEAST_SCORE):
-            scores: dict[int, float] = {}
-            for term in terms:
-                for item, score in self.postings.get(term, {}).get(block, (0, ()))[1]:
-                    scores[item] = scores.get(item, 0.0) + score
-            found.update((i, s) for i, s in scores.items() if s >= LEAST_SCORE)
+        step = 256 * self.half
+        for start in range(0, len(terms), step):
+            part = terms[start : start + step + self.half]
+            sizes = self.first[part + 1] - self.first[part]
+            total = int(sizes.sum())
+            if not total:
+                continue
+            at = np.repeat(self.first[part], sizes) + np.arange(total) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            half, halves = np.repeat(np.arange(len(part)) // self.half, sizes), -(-len(part) // self.half)
+            bound = np.bincount(half * len(self.needed) + self.blocks[at], weights=self.bounds[at],
+                                minlength=halves * len(self.needed)).reshape(halves, -1)
+            bound[:-1] += bound[1:].copy()
+            for h, block in np.argwhere(bound >= self.needed - 1e-9).tolist():
+                passage = part[h * self.half : (h + 2) * self.half]
+                for item in range(block * BLOCK_ITEMS, min((block + 1) * BLOCK_ITEMS, len(self.items))):
+                    own, scores = self.items[item]
+                    score = float(scores[np.isin(own, passage)].sum())
+                    if score >= LEAST_SCORE:
+                        found[item] = max(score, found.get(item, 0.0))
         return found
 
     def leaks(self, text: str | None) -> list[tuple[int, float, float, float]]:
@@ -110,14 +130,7 @@ class BenchmarkIndex:
             return []
         at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         terms = np.where(self.terms[at] == words, at, len(self.terms))
-        total = np.concatenate(([0.0], np.cumsum(self.best[terms])))
-        first = np.arange(0, max(len(words) - self.passage // 2, 1), self.passage // 2)
-        last = np.minimum(first + self.passage, len(words))
-        hopeful = total[last] - total[first] + self.common_most >= LEAST_SCORE - 1e-9
-        scores: dict[int, float] = {}
-        for a, b in zip(first[hopeful].tolist(), last[hopeful].tolist()):
-            for item, score in self._retrieve(terms[a:b]).items():
-                scores[item] = max(score, scores.get(item, 0.0))
+        scores = self.retrieve(terms)
         if not scores:
             return []
         runs = {n: np.unique(RunHashes(words).windows(n)) for n in range(1, GRAM + 1)}

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from logmill.llm.decontamination import LEAST_SCORE, BenchmarkIndex, _words, find_leaks, without_leaks
 
 
@@ -27,14 +29,13 @@ def test_finds_items_and_leaves_clean_texts(spark, texts_df):
 def test_block_bounds_lose_no_item():
     rng = random.Random(6)
     text = lambda n: " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
-    index = BenchmarkIndex([(i, text(8)) for i in range(90)])
+    index = BenchmarkIndex([(i, text(rng.randint(3, 12))) for i in range(90)])
     for _ in range(50):
-        terms = [t for t in range(len(index.terms)) if rng.random() < 0.4]
+        terms = np.array([rng.randrange(len(index.terms) + 1) for _ in range(rng.randint(1, 300))])
         scores = {}
-        for term in terms:
-            for _, members in index.postings[term].values():
-                for item, score in members:
-                    scores[item] = scores.get(item, 0) + score
-        import numpy as np
-        assert set(index._retrieve(np.array(terms))) == {i for i, s in scores.items() if s >= LEAST_SCORE}
+        for start in range(0, len(terms), index.half):
+            passage = terms[start : start + 2 * index.half]
+            for item, (own, score) in enumerate(index.items):
+                scores[item] = max(scores.get(item, 0), score[np.isin(own, passage)].sum())
+        assert index.retrieve(terms).keys() == {i for i, s in scores.items() if s >= LEAST_SCORE}
     assert len(_words("A-b, É")) == 3
