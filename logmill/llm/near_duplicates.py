@@ -7,9 +7,10 @@
    with other hashes.  Each tree is sorted.  Signatures that agree in the first ``BASE_DEPTH``
    hashes form a region; a region with more than ``NEIGHBOURS`` members is compared at the
    depth that its order gives, along the longest common prefixes.
-3. Neighbours whose signatures are alike enough are candidates.  Candidates are confirmed on
-   the full shingle sets: first the best partner of each document, then all pairs that still
-   lie in different groups.
+3. Neighbours whose signatures are alike enough are candidates, and are confirmed on the full
+   shingle sets.  A first pass takes the best partner of each document in each tree.  A second
+   pass takes all neighbours that still lie in different groups, so that a large group of
+   copies needs a few links for each member and not one for each pair.
 4. Groups are the connected components of the confirmed links.
 
 Two sets with a similarity of 0.8 share a region of at least one tree with a chance of 0.99999.
@@ -76,16 +77,20 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in one sorted part of the forest whose signatures are alike."""
+    """Pairs of neighbours in one sorted part of the forest whose signatures are alike.
+
+    Pairs that are in one group already are left out.  While no groups are known, each
+    member is paired with its most similar neighbour only.
+    """
     held = None
     for batch in batches:
         if not len(batch):
             continue
         column = lambda name, width: np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, width)
         region, sketch = column("path", 1 + 4 * SORT_DEPTH)[:, : 1 + 4 * BASE_DEPTH], column("sketch", HASHES)
-        ids = batch.column("id").to_numpy()
+        ids, groups = batch.column("id").to_numpy(), batch.column("group").to_numpy(zero_copy_only=False)
         if held:
-            region, sketch, ids = (np.concatenate((old, new)) for old, new in zip(held, (region, sketch, ids)))
+            region, sketch, ids, groups = (np.concatenate((old, new)) for old, new in zip(held, (region, sketch, ids, groups)))
         start = 0 if not held else len(held[2])
         new_region = np.concatenate(([True], (region[1:] != region[:-1]).any(axis=1)))
         number = np.cumsum(new_region)
@@ -99,16 +104,21 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
             found.append((rows - step, rows))
         a, b = (np.concatenate(x) for x in zip(*found))
-        new = (b >= start) & (a != b)
+        new = (b >= start) & (groups[a] != groups[b])
         a, b = a[new], b[new]
         equal = np.concatenate([np.zeros(0, dtype=np.int64), *((sketch[a[k : k + 50000]] == sketch[b[k : k + 50000]]).sum(axis=1) for k in range(0, len(a), 50000))])
         alike = equal >= LEAST_EQUAL
-        a, b, equal = ids[a[alike]], ids[b[alike]], equal[alike]
+        a, b, equal = a[alike], b[alike], equal[alike]
+        if (groups == ids).all():
+            order = np.lexsort((-equal, b))
+            best = order[np.concatenate(([True], np.diff(b[order]) > 0))[: len(order)]]
+            a, b, equal = a[best], b[best], equal[best]
+        a, b = ids[a], ids[b]
         yield pa.RecordBatch.from_pydict({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b)),
                                           "equal": pa.array(equal.astype(np.int32))})
         # The next batch goes on with the last region: keep its first member and the latest ones.
         keep = np.unique(np.concatenate(([first[-1]], np.arange(max(first[-1], len(ids) - NEIGHBOURS), len(ids)))))
-        held = (region[keep], sketch[keep], ids[keep])
+        held = (region[keep], sketch[keep], ids[keep], groups[keep])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -132,6 +142,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return pairs.select("a", "b").join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def _links(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links between distinct sets that are in different groups so far."""
+    width = 4 * BASE_DEPTH
+    # A path is the tree's number and the hashes in the tree's own order; a sketch is a byte of each hash.
+    sketch = F.expr(f"aggregate(sequence(1, {HASHES}), X'', (s, k) -> concat(s, substring(signature, 4 * k, 1)))")
+    paths = F.expr(f"""transform(sequence(0, {TREES - 1}), t -> concat(unhex(lpad(hex(t), 2, '0')),
+            substring(concat(signature, signature), t * {width} + 1, {4 * SORT_DEPTH})))""")
+    forest = sets.select("id", "group", sketch.alias("sketch"), F.explode(paths).alias("path"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = store(forest.repartitionByRange(parts, "path").sortWithinPartitions("path", "id")
+                  .mapInArrow(_candidates, "a LONG, b LONG, equal INT").select("a", "b").distinct(), "candidates")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = store(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
+                  .join(involved, "doc_id", "left_semi"), "candidate-texts")
+    return store(_confirmed(pairs, texts, words, percent), "confirmed")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of their word shingles.
 
@@ -144,27 +171,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sets = store(shingle_sets(docs, words), "shingle-sets")
     distinct = store(sets.where("n_shingles > 0").groupBy("set_a", "set_b")
                      .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "distinct-sets")
-    width = 4 * BASE_DEPTH
-    # A path is the tree's number and the hashes in the tree's own order; a sketch is a byte of each hash.
-    forest = distinct.select("id", F.expr(f"""aggregate(sequence(1, {HASHES}), X'', (s, k) ->
-            concat(s, substring(signature, 4 * k, 1)))""").alias("sketch"), F.posexplode(F.expr(
-        f"transform(sequence(0, {TREES - 1}), t -> concat(unhex(lpad(hex(t), 2, '0')), substring(concat(signature, signature), t * {width} + 1, {4 * SORT_DEPTH})))"
-    )).alias("tree", "path")).select("id", "sketch", "path")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = store(forest.repartitionByRange(parts, "path").sortWithinPartitions("path", "id")
-                  .mapInArrow(_candidates, "a LONG, b LONG, equal INT").where("a <> b")
-                  .groupBy("a", "b").agg(F.max("equal").alias("equal")), "candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = store(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-                  .join(involved, "doc_id", "left_semi"), "candidate-texts")
-
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("equal", -F.col("b"))).alias("b"))
-    links = store(_confirmed(best, texts, words, percent), "confirmed")
+    alone = distinct.withColumn("group", F.col("id"))
+    links = _links(alone, docs, words, percent)
     groups = connected_components(links)
-    side = lambda k: groups.select(F.col("id").alias(k), F.col("component").alias(f"in_{k}"))
-    apart = (pairs.join(best, ["a", "b"], "left_anti").join(side("a"), "a", "left").join(side("b"), "b", "left")
-             .where("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b"))
-    more = store(_confirmed(apart, texts, words, percent), "confirmed")
+    grouped = distinct.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    more = _links(grouped, docs, words, percent)
     groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     of_set = distinct.select("set_a", "set_b", "id").join(groups, "id", "left").select(
