@@ -9,7 +9,7 @@ from pyspark.sql import Column, functions as F
 
 def strip_line_end(col: Column) -> Column:
     """Remove one trailing carriage return, as left by CRLF files."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def strip_trailing_blanks(col: Column) -> Column:

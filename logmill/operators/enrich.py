@@ -8,55 +8,37 @@ from pyspark.sql import Column, DataFrame, functions as F
 from logmill.functions.grok import evaluate_once
 from logmill.functions.net import ipv4_to_long
 
-# Ranges are keyed by the address blocks they cover, so the range lookup is
+# Ranges are keyed by the /24 address blocks they cover, so the range lookup is
 # an equi-join on the block followed by a bounds check, never a nested loop.
-# Blocks are /24, /20 or /16 prefixes (the address shifted right by 8, 12 or
-# 16 bits): the finest whose block table still fits the broadcast limit, so
-# each address meets as few candidate ranges as possible.
-BLOCK_SHIFTS = (8, 12, 16)
-BLOCK_BITS = 16
-# Range tables up to this many block rows are broadcast to every task.
-BROADCAST_MAX_BLOCK_ROWS = 2_000_000
-# Distinct keys given to non-IPv4 addresses in a shuffled join.
-NULL_KEY_SPREAD = 4096
+BLOCK_SHIFT = 8
 # Rules are compiled into CASE WHEN chains of at most this many patterns.
 RULE_CHUNK = 64
-# A rule table is configuration; beyond this size it is not a rule table.
-MAX_RULES = 10_000
-
 GEO_FIELDS = ("geo_ip", "country_name", "city_name", "lat", "lon")
 
 
-def _range_blocks(ranges: DataFrame, shift: int) -> DataFrame:
+def _range_blocks(ranges: DataFrame) -> DataFrame:
     """One row per (range, address block it touches)."""
     return ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_start", shift),
-                             F.shiftright("ip_end", shift))).alias("_block"),
+        F.explode(F.sequence(F.shiftright("ip_start", BLOCK_SHIFT),
+                             F.shiftright("ip_end", BLOCK_SHIFT))).alias("_block"),
         F.col("ip_start").alias("_ip_start"), F.col("ip_end").alias("_ip_end"),
         F.col("country_name").alias("_country_name"), F.col("city_name").alias("_city_name"),
         F.col("lat").alias("_lat"), F.col("lon").alias("_lon"),
     )
 
 
-def choose_block_shift(ranges: DataFrame, max_rows: int) -> tuple[int, bool]:
-    """The finest block size whose block table has at most ``max_rows`` rows.
+def block_key(events: DataFrame, ip_num: Column) -> Column:
+    """Address block of each event; others get negative keys that match nothing.
 
-    One aggregate over the range table counts the block rows at every
-    candidate size exactly, which is the size bound for broadcasting.
-    Returns the shift and whether the table may be broadcast; when no size
-    fits, the coarsest is used for a shuffled join.
+    Those keys come from the line's id, or from the whole row where there is none, so
+    events without an IPv4 address spread over a shuffle instead of sharing one key.
     """
-    counts = ranges.agg(*[
-        F.coalesce(F.sum(F.shiftright("ip_end", k) - F.shiftright("ip_start", k) + 1), F.lit(0))
-        .alias(f"b{k}") for k in BLOCK_SHIFTS]).first()
-    for k in BLOCK_SHIFTS:
-        if counts[f"b{k}"] <= max_rows:
-            return k, True
-    return BLOCK_BITS, False
+    row = ["line_id"] if "line_id" in events.columns else [
+        c for c, kind in events.dtypes if "map<" not in kind]
+    return F.coalesce(F.shiftright(ip_num, BLOCK_SHIFT), -1 - F.pmod(F.xxhash64(*row), F.lit(2**40)))
 
 
-def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
-               broadcast_max_rows: int = BROADCAST_MAX_BLOCK_ROWS) -> DataFrame:
+def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip") -> DataFrame:
     """Attach ``geo_ip``, ``country_name``, ``city_name``, ``lat`` and ``lon``.
 
     An IPv4 address inside a range (both ends included) takes that range's
@@ -64,23 +46,14 @@ def enrich_geo(events: DataFrame, ranges: DataFrame, ip_col: str = "clientip",
     no range leave all five null.  Every event keeps exactly one row, since
     ranges do not overlap.
 
-    The block table is broadcast when its exact row count is at most
-    ``broadcast_max_rows``; larger tables are joined by shuffling both
-    sides on the block key, where adaptive execution splits hot blocks.
+    Spark broadcasts the block table below its own size threshold; a larger one
+    is joined by shuffling both sides on the block, where adaptive execution
+    splits hot blocks.
     """
     ranges = ranges.filter(F.col("ip_start").isNotNull() & F.col("ip_end").isNotNull())
-    shift, small = choose_block_shift(ranges, broadcast_max_rows)
-    blocks = _range_blocks(ranges, shift)
-    if small:
-        blocks = F.broadcast(blocks)
-    ip_num = ipv4_to_long(F.col(ip_col))
-    block = F.shiftright("_ip_num", shift)
-    if not small:
-        # Addresses that are not IPv4 can never match; give them distinct
-        # negative keys so they spread over the shuffle instead of all
-        # hashing to the partition of the null key.
-        block = F.coalesce(block, -1 - F.pmod(F.xxhash64(F.col(ip_col)), F.lit(NULL_KEY_SPREAD)))
-    keyed = events.withColumn("_ip_num", ip_num).withColumn("_ip_block", block)
+    blocks = _range_blocks(ranges)
+    keyed = events.withColumn("_ip_num", ipv4_to_long(F.col(ip_col)))
+    keyed = keyed.withColumn("_ip_block", block_key(events, F.col("_ip_num")))
     cond = ((keyed["_ip_block"] == blocks["_block"])
             & keyed["_ip_num"].between(blocks["_ip_start"], blocks["_ip_end"]))
     joined = keyed.join(blocks, cond, "left")
@@ -99,11 +72,9 @@ def load_rules(rules: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """(pattern, value) pairs per attribute, each list in priority order.
 
     The rule table is small configuration, so it is read to the driver in
-    one job to build expressions; its size is checked first.
+    one job to build expressions.
     """
-    rows = rules.select("priority", "attribute", "pattern", "value").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"agent rule table has more than {MAX_RULES} rows")
+    rows = rules.select("priority", "attribute", "pattern", "value").collect()
     rows.sort(key=lambda r: r["priority"])
     by_attribute: dict[str, list[tuple[str, str]]] = {}
     for r in rows:

@@ -57,8 +57,10 @@ INDEX_REF = r"^\[([a-zA-Z0-9_.-]*)(?:\]|/([^\]]*)\])"
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object."""
-    t = F.trim(text)
-    return (F.json_object_keys(text).isNotNull() & t.startswith("{") & t.endswith("}"))
+    t = F.trim(text, F.lit(" \t\r\n"))
+    # Inside brackets, one object makes an array of one; anything after it makes more or is no JSON.
+    one = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    return F.coalesce(t.startswith("{") & one, F.lit(False))
 
 
 def dotted_or_nested(decoded: Column, dotted: str, *nested: str) -> Column:

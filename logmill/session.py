@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +37,14 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir`` (a folder every executor
-    can reach).  Only when it is unset — local runs and tests — a fresh
-    temporary folder is made and registered as the checkpoint folder.
+    can reach).  Where it is unset, a new folder below the warehouse, which
+    executors share as well, is registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="logmill-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/logmill-scratch-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
@@ -55,21 +53,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the scratch root for one job's output."""
     return f"{scratch_root(spark)}/logmill-{name}-{uuid.uuid4().hex[:12]}"
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the input is.  Used before broadcasting or collecting a table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

@@ -43,27 +43,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than task slots one round-robin shuffle.
-
-    Parquet splits at row groups, so a small table may arrive in one or two
-    tasks and leave most cores idle while lines are parsed.  Large inputs
-    already have at least one split per slot and are left alone, so this
-    never shuffles data at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one of the log tables in ``data_dir`` with its declared schema.
-
-    Line tables are spread over all task slots when their scan is smaller
-    than the cluster (see ``spread_small_input``); lookup tables are not.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    if spread and name.endswith("_lines"):
-        df = spread_small_input(df)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one of the log tables in ``data_dir`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from logmill.functions.net import ipv4_to_long
-from logmill.operators.enrich import enrich_geo, enrich_user_agent
+from logmill.operators.enrich import block_key, enrich_geo, enrich_user_agent, load_rules
 
 
 def ranges_df(spark):
@@ -29,9 +29,10 @@ def test_ipv4_to_long(spark):
 def test_geo_hits_misses_and_bounds(spark):
     ips = ["192.0.2.0", "192.0.2.255", "192.0.3.0", "198.51.100.9", "2001:db8::1", "127.0.0.1",
            "10.0.255.255", "10.1.0.0", "10.200.3.4", None, "192.0.2.7"]
-    for limit in (2_000_000, 0):  # broadcast and shuffled joins agree
-        out = {r["line_id"]: r for r in enrich_geo(events_df(spark, ips), ranges_df(spark),
-                                                   broadcast_max_rows=limit).collect()}
+    for limit in ("10m", "-1"):  # broadcast and shuffled joins agree
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        out = {r["line_id"]: r for r in enrich_geo(events_df(spark, ips), ranges_df(spark)).collect()}
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         assert len(out) == len(ips)
         assert out[0]["country_name"] == "Testland" and out[0]["geo_ip"] == "192.0.2.0"
         assert out[1]["city_name"] == "Alpha"
@@ -66,3 +67,14 @@ def test_rule_chunks_keep_priority(spark, monkeypatch):
     df = spark.createDataFrame([(0, "Mozilla (Android 12) Mobile")], "line_id BIGINT, agent STRING")
     r = enrich_user_agent(df, rules_df(spark)).first()
     assert (r["device"], r["os"]) == ("Smartphone", "Android")
+
+
+def test_events_without_an_address_spread_over_keys(spark):
+    events = events_df(spark, [None] * 50 + ["::1"] * 50)
+    keys = events.select(block_key(events, ipv4_to_long(F.col("clientip"))).alias("k"))
+    assert keys.distinct().count() == 100 and keys.filter("k >= 0").count() == 0
+
+
+def test_any_number_of_rules(spark):
+    rules = spark.range(12_000).selectExpr("cast(id as int) priority", "'device' attribute", "concat('^x', id, '$') pattern", "'v' value")
+    assert len(load_rules(rules)["device"]) == 12_000
