@@ -7,10 +7,10 @@
    with other hashes.  Each tree is sorted.  Signatures that agree in the first ``BASE_DEPTH``
    hashes form a region; a region with more than ``NEIGHBOURS`` members is compared at the
    depth that its order gives, along the longest common prefixes.
-3. Neighbours whose signatures are alike enough are candidates, and are confirmed on the full
-   shingle sets.  A first pass takes the best partner of each document in each tree.  A second
-   pass takes all neighbours that still lie in different groups, so that a large group of
-   copies needs a few links for each member and not one for each pair.
+3. Neighbours whose sizes and sketches are alike enough are candidates, and are confirmed on the
+   full shingle sets.  Two passes take two partners of each document in other groups.  A last pass takes all
+   neighbours that still lie in different groups, so that a large group of copies needs a few
+   links for each member and not one for each pair.
 4. Groups are the connected components of the confirmed links.
 
 Two sets with a similarity of 0.8 share a region of at least one tree with a chance of 0.99999.
@@ -18,7 +18,7 @@ Two sets with a similarity of 0.8 share a region of at least one tree with a cha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,15 @@ BASE_DEPTH = 3
 SORT_DEPTH = 6
 NEIGHBOURS = 32
 HASHES = TREES * BASE_DEPTH
-#: Equal hashes of 48 that make a candidate. Sets with a similarity of 0.8 have 38, give or take 3.
-LEAST_EQUAL = 25
+#: Bins of the finer sketch, with one byte of the smallest hash in each.
+BINS = 256
+#: Standard deviations by which a sketch may fall short of the wanted similarity.
+MARGIN = 4.5
 
 _SALTS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 _FACTORS = mix(np.arange(1001, 1001 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
-SET_SCHEMA = "doc_id LONG, n_shingles LONG, set_a LONG, set_b LONG, signature BINARY"
+SET_SCHEMA = "doc_id LONG, n_shingles LONG, set_a LONG, set_b LONG, signature BINARY, bins BINARY"
 
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
@@ -57,68 +59,102 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return np.array([((shingles ^ s) * f).min() for s, f in zip(_SALTS, _FACTORS)], dtype=np.uint64) >> np.uint64(32)
 
 
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    """A byte from 1 to 255 of the smallest hash in each equal part of the hash space; 0 where there is none."""
+    part, at = np.unique(shingles >> np.uint64(56), return_index=True)
+    out = np.zeros(BINS, dtype=np.uint8)
+    out[part.astype(np.int64)] = shingles[at] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def _similarity(a: np.ndarray, b: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated similarity of the rows of two sketches, and whether ``percent`` is still possible.
+
+    ``shingles`` is the size of both sets together.
+    """
+    used = np.maximum(((a | b) != 0).sum(axis=1), 1)
+    share = ((a == b) & (a != 0)).sum(axis=1) / used
+    wanted = percent / 100
+    spread = wanted * (1 - wanted) / used
+    if a.shape[1] == BINS:
+        # Bins draw shingles of the union without putting them back, so a small set is known nearly in full.
+        spread *= np.clip(1 - (used - 1) * (1 + wanted) / shingles, 0.05, 1)
+    return share, share >= wanted - MARGIN * np.sqrt(spread)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Size, 128-bit identity and signature of each document's shingle set."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, signatures = [], [], []
+            sizes, ids, signatures, bins = [], [], [], []
             for text in batch.column(1).cast(pa.large_binary()):
                 shingles = shingle_hashes(text.as_py() or b"", words)
                 sizes.append(len(shingles))
                 ids.append((int(mix(shingles).sum().astype(np.int64)), int((shingles * shingles).sum().astype(np.int64))))
                 signatures.append(_signature(shingles).astype(">u4").tobytes() if len(shingles) else None)
+                bins.append(_bins(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
                 "set_a": pa.array([a for a, _ in ids], pa.int64()), "set_b": pa.array([b for _, b in ids], pa.int64()),
-                "signature": pa.array(signatures, pa.binary())})
+                "signature": pa.array(signatures, pa.binary()), "bins": pa.array(bins, pa.binary())})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, SET_SCHEMA)
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in one sorted part of the forest whose signatures are alike.
+def _candidates(percent: int, few: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds neighbours in one sorted part of the forest whose sizes and sketches are alike.
 
-    Pairs that are in one group already are left out.  While no groups are known, each
-    member is paired with its most similar neighbour only.
+    Pairs that are in one group already are left out.  With ``few``, each member gets its most
+    similar neighbour and the first member of its region (``tree`` is set there) only.
     """
-    held = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        column = lambda name, width: np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, width)
-        region, sketch = column("path", 1 + 4 * SORT_DEPTH)[:, : 1 + 4 * BASE_DEPTH], column("sketch", HASHES)
-        ids, groups = batch.column("id").to_numpy(), batch.column("group").to_numpy(zero_copy_only=False)
-        if held:
-            region, sketch, ids, groups = (np.concatenate((old, new)) for old, new in zip(held, (region, sketch, ids, groups)))
-        start = 0 if not held else len(held[2])
-        new_region = np.concatenate(([True], (region[1:] != region[:-1]).any(axis=1)))
-        number = np.cumsum(new_region)
-        first = np.flatnonzero(new_region)[number - 1]
-        rows = np.arange(len(ids))
-        found = [(first, rows)]  # the first of the region, and the members shortly before
-        for step in range(1, NEIGHBOURS + 1):
-            rows = rows[rows >= step]
-            rows = rows[number[rows] == number[rows - step]]
-            if not len(rows):
-                break
-            found.append((rows - step, rows))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        new = (b >= start) & (groups[a] != groups[b])
-        a, b = a[new], b[new]
-        equal = np.concatenate([np.zeros(0, dtype=np.int64), *((sketch[a[k : k + 50000]] == sketch[b[k : k + 50000]]).sum(axis=1) for k in range(0, len(a), 50000))])
-        alike = equal >= LEAST_EQUAL
-        a, b, equal = a[alike], b[alike], equal[alike]
-        if (groups == ids).all():
-            order = np.lexsort((-equal, b))
-            best = order[np.concatenate(([True], np.diff(b[order]) > 0))[: len(order)]]
-            a, b, equal = a[best], b[best], equal[best]
-        a, b = ids[a], ids[b]
-        yield pa.RecordBatch.from_pydict({"a": pa.array(np.maximum(a, b)), "b": pa.array(np.minimum(a, b)),
-                                          "equal": pa.array(equal.astype(np.int32))})
-        # The next batch goes on with the last region: keep its first member and the latest ones.
-        keep = np.unique(np.concatenate(([first[-1]], np.arange(max(first[-1], len(ids) - NEIGHBOURS), len(ids)))))
-        held = (region[keep], sketch[keep], ids[keep], groups[keep])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            column = lambda name, width: np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, width)
+            members = (column("path", 1 + 4 * SORT_DEPTH)[:, : 1 + 4 * BASE_DEPTH], column("sketch", len(batch.column("sketch")[0].as_py())),
+                       *(batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "group", "n_shingles")))
+            start = len(held[2]) if held else 0
+            if held:
+                members = tuple(np.concatenate(both) for both in zip(held, members))
+            region, sketch, ids, groups, sizes = members
+            new_region = np.concatenate(([True], (region[1:] != region[:-1]).any(axis=1)))
+            number = np.cumsum(new_region)
+            first = np.flatnonzero(new_region)[number - 1]
+            rows = np.arange(len(ids))
+            found = [(first, rows)]  # the first of the region, and the members shortly before
+            for step in range(1, NEIGHBOURS + 1):
+                rows = rows[rows >= step]
+                rows = rows[number[rows] == number[rows - step]]
+                if not len(rows):
+                    break
+                found.append((rows - step, rows))
+            a, b = (np.concatenate(x) for x in zip(*found))
+            small, large = np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b])
+            new = (b >= start) & (groups[a] != groups[b]) & (100 * small >= percent * large)
+            a, b = a[new], b[new]
+            share, alike = np.zeros(len(a)), np.zeros(len(a), dtype=bool)
+            for k in range(0, len(a), 20000):
+                share[k : k + 20000], alike[k : k + 20000] = _similarity(
+                    sketch[a[k : k + 20000]], sketch[b[k : k + 20000]], (sizes[a] + sizes[b])[k : k + 20000], percent)
+            a, b, share = a[alike], b[alike], share[alike]
+            if few:
+                a, b, share = np.concatenate((a, b)), np.concatenate((b, a)), np.concatenate((share, share))
+                order = np.lexsort((ids[b], -share, a))
+                best = order[np.concatenate(([True], np.diff(a[order]) > 0))[: len(order)]]
+                keep = np.union1d(best, np.flatnonzero(first[a] == b))
+                a, b, share = a[keep], b[keep], share[keep]
+            yield pa.RecordBatch.from_pydict({
+                "id": pa.array(ids[a]), "other": pa.array(ids[b]), "share": pa.array(share),
+                "tree": pa.array(region[a, 0].astype(np.int32), mask=first[a] != b)})
+            # The next batch goes on with the last region: keep its first member and the latest ones.
+            keep = np.unique(np.concatenate(([first[-1]], np.arange(max(first[-1], len(ids) - NEIGHBOURS), len(ids)))))
+            held = tuple(x[keep] for x in members)
+
+    return find
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -142,17 +178,33 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return pairs.select("a", "b").join(a, "a").join(b, "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def _links(sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links between distinct sets that are in different groups so far."""
+#: One byte of each hash of the signature: enough to tell which sets have a partner at all.
+COARSE = f"aggregate(sequence(1, {HASHES}), X'', (s, k) -> concat(s, substring(signature, 4 * k, 1)))"
+
+
+def _neighbours(sets: DataFrame, percent: int, few: bool, sketch: str = "bins") -> DataFrame:
+    """Candidates among distinct sets that are in different groups so far."""
     width = 4 * BASE_DEPTH
-    # A path is the tree's number and the hashes in the tree's own order; a sketch is a byte of each hash.
-    sketch = F.expr(f"aggregate(sequence(1, {HASHES}), X'', (s, k) -> concat(s, substring(signature, 4 * k, 1)))")
+    # A path is the tree's number and the hashes in the tree's own order.
     paths = F.expr(f"""transform(sequence(0, {TREES - 1}), t -> concat(unhex(lpad(hex(t), 2, '0')),
             substring(concat(signature, signature), t * {width} + 1, {4 * SORT_DEPTH})))""")
-    forest = sets.select("id", "group", sketch.alias("sketch"), F.explode(paths).alias("path"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = store(forest.repartitionByRange(parts, "path").sortWithinPartitions("path", "id")
-                  .mapInArrow(_candidates, "a LONG, b LONG, equal INT").select("a", "b").distinct(), "candidates")
+    forest = sets.select("id", "group", "n_shingles", F.expr(sketch).alias("sketch"), F.explode(paths).alias("path"))
+    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (forest.repartitionByRange(parts, "path").sortWithinPartitions("path", "id")
+            .mapInArrow(_candidates(percent, few), "id LONG, other LONG, share DOUBLE, tree INT"))
+
+
+def _two_partners(pairs: DataFrame) -> DataFrame:
+    """For each set the most similar neighbour, and the first of its region in the first tree that has one."""
+    partners = pairs.groupBy("id").agg(
+        F.max(F.struct("share", (-F.col("other")).alias("minus_other"))).alias("best"),
+        F.min(F.when(F.col("tree").isNotNull(), F.struct("tree", "other"))).alias("first"))
+    return partners.select("id", F.explode(F.array(-F.col("best.minus_other"), F.col("first.other"))).alias("other")).where("other IS NOT NULL")
+
+
+def _links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The (id, other) pairs that the full texts confirm, as (a, b)."""
+    pairs = store(pairs.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = store(docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
                   .join(involved, "doc_id", "left_semi"), "candidate-texts")
@@ -170,13 +222,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     sets = store(shingle_sets(docs, words), "shingle-sets")
     distinct = store(sets.where("n_shingles > 0").groupBy("set_a", "set_b")
-                     .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")), "distinct-sets")
+                     .agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
+                          F.min("bins").alias("bins")), "distinct-sets")
+    # Most sets have no partner: find the others with a coarse sketch, and go on with those.
     alone = distinct.withColumn("group", F.col("id"))
-    links = _links(alone, docs, words, percent)
-    groups = connected_components(links)
-    grouped = distinct.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
-    more = _links(grouped, docs, words, percent)
-    groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    members = store(alone.join(_neighbours(alone, percent, few=True, sketch=COARSE).select("id").distinct(), "id"), "members")
+    groups = connected_components(_links(_two_partners(_neighbours(members, percent, few=True)), docs, words, percent))
+    for few in (True, False):
+        grouped = members.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+        pairs = _neighbours(grouped, percent, few)
+        more = _links(_two_partners(pairs) if few else pairs, docs, words, percent)
+        groups = connected_components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     of_set = distinct.select("set_a", "set_b", "id").join(groups, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component"))
