@@ -780,7 +780,70 @@ SELECT line_id, 'logs-elasticsearch.server-' || namespace AS index_name, event_t
 FROM server_normalized
 """
 
+VISITOR_SESSIONS_SQL = _with(ACCESS_PARSED) + """
+, marked AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY clientip, agent ORDER BY event_time, line_id)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS starts
+  FROM access_events
+),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY clientip, agent ORDER BY event_time, line_id ROWS UNBOUNDED PRECEDING) AS visit
+  FROM marked
+)
+SELECT clientip, agent, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS hits,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS bytes,
+       first(request ORDER BY event_time, line_id) AS entry_request,
+       last(request ORDER BY event_time, line_id) AS exit_request
+FROM numbered GROUP BY clientip, agent, visit
+"""
+
+SLOW_REQUESTS_SQL = _with(ACCESS_PARSED) + """
+, requests AS (
+  SELECT *, split_part(request, '?', 1) AS path FROM access_events WHERE request IS NOT NULL AND bytes IS NOT NULL
+),
+ranked AS (
+  SELECT path, bytes, row_number() OVER (PARTITION BY path ORDER BY bytes) AS place, count(*) OVER (PARTITION BY path) AS n
+  FROM requests
+),
+limits AS (
+  SELECT path, min(bytes) AS p99_bytes FROM ranked WHERE 100 * place >= 99 * n GROUP BY path
+)
+SELECT line_id, path, p99_bytes, bytes, event_time, clientip, request, response
+FROM requests JOIN limits USING (path) WHERE bytes > p99_bytes
+"""
+
+SSH_LOGINS_BY_ADDRESS_SQL = _with(SYSLOG_PARSED) + r"""
+, forms AS (
+  SELECT *, CASE
+      WHEN regexp_matches(message, '(?s)^Accepted [^ ]+ for .* from [^ ]+ port [0-9]') THEN '^Accepted [^ ]+ for '
+      WHEN regexp_matches(message, '(?s)^Failed [^ ]+ for invalid user .* from [^ ]+ port [0-9]') THEN '^Failed [^ ]+ for invalid user '
+      WHEN regexp_matches(message, '(?s)^Failed [^ ]+ for .* from [^ ]+ port [0-9]') THEN '^Failed [^ ]+ for '
+      WHEN regexp_matches(message, '(?s)^Invalid user .* from [^ ]+ port [0-9]') THEN '^Invalid user ' END AS form
+  FROM syslog_events WHERE program = 'sshd'
+),
+logins AS (
+  SELECT form, logsource, event_time,
+    regexp_extract(regexp_replace(message, form, ''), '(?s)^(.*) from ([^ ]+) port [0-9]', ['who', 'address']) AS g
+  FROM forms WHERE form IS NOT NULL
+)
+SELECT g.address AS address, count(*) FILTER (form LIKE '^Accepted%') AS accepted,
+       count(*) FILTER (form LIKE '^Failed%') AS failed, count(*) FILTER (form LIKE '^Invalid%') AS invalid_user,
+       count(DISTINCT g.who) AS users, count(DISTINCT logsource) AS hosts,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM logins GROUP BY 1
+"""
+
+STREAM_ACCESS_HITS_BY_ROUTE_SQL = _with(ACCESS_PARSED) + """
+SELECT date_trunc('minute', timezone('UTC', shipped_at)) AS minute,
+       count(*) FILTER (len(tags) = 0) AS parsed, count(*) FILTER (len(tags) > 0) AS failed
+FROM access_structured GROUP BY 1
+"""
+
 QUERIES: dict[str, str] = {
+    "visitor_sessions": VISITOR_SESSIONS_SQL,
+    "slow_requests": SLOW_REQUESTS_SQL,
+    "ssh_logins_by_address": SSH_LOGINS_BY_ADDRESS_SQL,
+    "stream_access_hits_by_route": STREAM_ACCESS_HITS_BY_ROUTE_SQL,
     "structure_access_log": STRUCTURE_ACCESS_LOG_SQL,
     "total_visitors": TOTAL_VISITORS_SQL,
     "unique_visitors": UNIQUE_VISITORS_SQL,
