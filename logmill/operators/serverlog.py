@@ -36,6 +36,7 @@ DECODED_SCHEMA = (
     "`error.stack_trace` STRING, `error.message` STRING, `error.type` STRING, "
     "error STRUCT<stack_trace: STRING, message: STRING, type: STRING>, "
     "`elasticsearch.index.name` STRING, `elasticsearch.index.id` STRING, "
+    f"`elasticsearch.index` {_PAIR}, "
     "`elasticsearch.cluster.name` STRING, `elasticsearch.cluster.uuid` STRING, "
     "`elasticsearch.node.name` STRING, `elasticsearch.node.id` STRING, "
     "`elasticsearch.component` STRING, "
@@ -82,6 +83,20 @@ def decode(lines: DataFrame, message: str = "message") -> DataFrame:
     })
 
 
+def decoded_fields(text: Column) -> Column:
+    """All top-level keys of a JSON object with their values as text; null for other text.
+
+    Nothing has to be declared for it: nested objects and arrays stay JSON text.  The last
+    of equal keys wins, and fractions lose trailing zeros (1.50 becomes 1.5).  The message and a dotted stack trace are left out, because they
+    are long and have columns of their own.
+    """
+    pairs = F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))
+    keys = F.transform(pairs, lambda p: p["key"])
+    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), p["key"])
+                    & ~p["key"].isin("message", "error.stack_trace"))
+    return F.when(is_json_object(text), F.map_from_entries(last))
+
+
 def decode_json(lines: DataFrame) -> DataFrame:
     """Per line: ``is_object``, decoded ``message`` (raw text for non-objects),
     ``key_count`` (distinct top-level keys) and ``error_message``."""
@@ -212,9 +227,11 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
                         flat("elasticsearch.node.id", "elasticsearch", "node", "id")),
         "component": copy(flat("component"),
                           flat("elasticsearch.component", "elasticsearch", "component")),
-        "index_name": F.coalesce(flat("elasticsearch.index.name", "elasticsearch", "index", "name"),
+        "index_name": F.coalesce(flat("elasticsearch.index.name"), F.when(obj, j["elasticsearch.index"]["name"]),
+                                 F.when(obj, j["elasticsearch"]["index"]["name"]),
                                  F.when(no_gc, name)),
-        "index_id": F.coalesce(flat("elasticsearch.index.id", "elasticsearch", "index", "id"),
+        "index_id": F.coalesce(flat("elasticsearch.index.id"), F.when(obj, j["elasticsearch.index"]["id"]),
+                               F.when(obj, j["elasticsearch"]["index"]["id"]),
                                F.when(no_gc, ident)),
     }
     for k in ("gc_overhead_seq", "gc_collection_time", "gc_collection_unit", "gc_observation_time",

@@ -17,7 +17,7 @@ from logmill.operators.access import PARSE_FAILURE, structure_access_log
 from logmill.operators.applog import structure_app_log
 from logmill.operators.enrich import enrich_geo, enrich_user_agent
 from logmill.operators.multiline import assemble_multiline
-from logmill.operators.serverlog import normalize_server_log
+from logmill.operators.serverlog import decoded_fields, normalize_server_log
 from logmill.plans.syslog import syslog_records
 from logmill.session import new_output_dir
 from logmill.sources.datasets import read_datasets
@@ -73,8 +73,10 @@ def normalize_server_dataset(lines: DataFrame) -> DataFrame:
 
     The referenced index found in the event becomes ``index_name_ref``;
     ``index_name`` is the target index ``logs-elasticsearch.server-<namespace>``.
+    ``fields`` keeps every decoded key, declared or not.
     """
     collected = read_datasets(lines).filter(F.col("dataset") == "elasticsearch.server")
+    collected = collected.withColumn("fields", decoded_fields(F.col("message")))
     events = normalize_server_log(collected).withColumnRenamed("index_name", "index_name_ref")
     return (events
             .withColumn("index_name", F.concat(F.lit(SERVER_INDEX), F.col("namespace")))
@@ -137,7 +139,7 @@ SERVER_STORED = ("line_id", "file_path", "line_no", "namespace", "shipped_at", "
                  "cluster_name", "cluster_uuid", "node_name", "node_id", "component", "index_name_ref",
                  "index_id", "gc_overhead_seq", "gc_collection_time", "gc_collection_unit",
                  "gc_observation_time", "gc_observation_unit", "gc_young_one", "gc_young_two",
-                 "index_name", "event_date")
+                 "fields", "index_name", "event_date")
 
 
 def prepare_server_events(lines: DataFrame) -> DataFrame:

@@ -87,3 +87,15 @@ def test_normalize(spark):
     assert got[11]["index_name"] == "orders" and got[11]["index_id"] is None
     assert got[11]["event_time"] == dt.datetime(2024, 3, 2, 6, 44, 47)
     assert got[12]["index_name"] is None and got[13]["index_name"] is None
+
+
+def test_stored_events_keep_undeclared_keys(spark):
+    from logmill.plans.ingest import prepare_server_events
+    # Made-up server log objects.
+    texts = ['{"event.dataset": "elasticsearch.server", "trace.id": "t1", "trace.id": "t2", "process": {"pid": 4}, "n": 1.50, "message": "m"}',
+             '{"event.dataset": "elasticsearch.server", "elasticsearch.index": {"name": "i9", "id": "u9"}}', "no json", "{}"]
+    rows = [(i, PATH, i, "elasticsearch.server", "default", SHIP, t) for i, t in enumerate(texts)]
+    got = prepare_server_events(spark.createDataFrame(rows, SCHEMA)).orderBy("line_id").collect()
+    assert got[0].fields == {"event.dataset": "elasticsearch.server", "trace.id": "t2", "process": '{"pid":4}', "n": "1.5"}
+    assert (got[1].index_name_ref, got[1].index_id) == ("i9", "u9")
+    assert got[2].fields is None and got[3].fields == {}
