@@ -1,17 +1,17 @@
-"""Near duplicates from an LSH forest: sorted MinHash signatures and their neighbours.
+"""Near duplicates from an LSH forest: regions of alike MinHash signatures, compared in full.
 
 1. Every document becomes a set of word shingles and a signature of ``TREES * BASE_DEPTH``
    minimum hashes.  Documents with equal sets fall together at once, so copies cost nothing
    further on.
 2. The forest holds every distinct signature once for each tree, each time turned to start
-   with other hashes.  Each tree is sorted.  Signatures that agree in the first ``BASE_DEPTH``
-   hashes form a region; a region with more than ``NEIGHBOURS`` members is compared at the
-   depth that its order gives, along the longest common prefixes.
-3. Neighbours whose sizes and sketches are alike enough are candidates, and are confirmed on the
-   full shingle sets.  Two passes take two partners of each document in other groups.  A last pass takes all
-   neighbours that still lie in different groups, so that a large group of copies needs a few
-   links for each member and not one for each pair.
-4. Groups are the connected components of the confirmed links.
+   with other hashes.  Signatures that agree in the first ``BASE_DEPTH`` hashes form a region,
+   and all members of a region are compared with each other.
+3. Regions with more than ``CROWD`` members are compared on the full shingle sets at once.  Large
+   ones are dealt into blocks, and every two blocks meet in a task of their own.
+4. In the other regions, members whose sizes and sketches are alike enough are candidates, and
+   are confirmed on the texts.  Two passes take two partners of each document in other groups.
+   A last pass takes all that still lie in different groups, so that copies need few links.
+5. Groups are the connected components of the confirmed links.
 
 Two sets with a similarity of 0.8 share a region of at least one tree with a chance of 0.99999.
 """
@@ -31,8 +31,10 @@ from logmill.llm.tables import read_corpus, store
 
 TREES = 16
 BASE_DEPTH = 3
-SORT_DEPTH = 6
-NEIGHBOURS = 32
+#: Members from which on a region is compared on the full shingle sets.
+CROWD = 32
+#: Members of one block of a crowded region.
+BLOCK = 512
 HASHES = TREES * BASE_DEPTH
 #: Bins of the finer sketch, with one byte of the smallest hash in each.
 BINS = 256
@@ -103,7 +105,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(percent: int, few: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Finds neighbours in one sorted part of the forest whose sizes and sketches are alike.
+    """Finds members of the same region, of at most ``CROWD``, whose sizes and sketches are alike.
 
     Pairs that are in one group already are left out.  With ``few``, each member gets its most
     similar neighbour and the first member of its region (``tree`` is set there) only.
@@ -115,7 +117,7 @@ def _candidates(percent: int, few: bool) -> Callable[[Iterator[pa.RecordBatch]],
             if not len(batch):
                 continue
             column = lambda name, width: np.frombuffer(b"".join(batch.column(name).to_pylist()), dtype=np.uint8).reshape(-1, width)
-            members = (column("path", 1 + 4 * SORT_DEPTH)[:, : 1 + 4 * BASE_DEPTH], column("sketch", len(batch.column("sketch")[0].as_py())),
+            members = (column("path", 1 + 4 * BASE_DEPTH), column("sketch", len(batch.column("sketch")[0].as_py())),
                        *(batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "group", "n_shingles")))
             start = len(held[2]) if held else 0
             if held:
@@ -125,8 +127,8 @@ def _candidates(percent: int, few: bool) -> Callable[[Iterator[pa.RecordBatch]],
             number = np.cumsum(new_region)
             first = np.flatnonzero(new_region)[number - 1]
             rows = np.arange(len(ids))
-            found = [(first, rows)]  # the first of the region, and the members shortly before
-            for step in range(1, NEIGHBOURS + 1):
+            found = [(rows[:0], rows[:0])]
+            for step in range(1, CROWD):
                 rows = rows[rows >= step]
                 rows = rows[number[rows] == number[rows - step]]
                 if not len(rows):
@@ -150,9 +152,8 @@ def _candidates(percent: int, few: bool) -> Callable[[Iterator[pa.RecordBatch]],
             yield pa.RecordBatch.from_pydict({
                 "id": pa.array(ids[a]), "other": pa.array(ids[b]), "share": pa.array(share),
                 "tree": pa.array(region[a, 0].astype(np.int32), mask=first[a] != b)})
-            # The next batch goes on with the last region: keep its first member and the latest ones.
-            keep = np.unique(np.concatenate(([first[-1]], np.arange(max(first[-1], len(ids) - NEIGHBOURS), len(ids)))))
-            held = tuple(x[keep] for x in members)
+            # The next batch may go on with the last region.
+            held = tuple(x[first[-1] :] for x in members)
 
     return find
 
@@ -182,18 +183,81 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 COARSE = f"aggregate(sequence(1, {HASHES}), X'', (s, k) -> concat(s, substring(signature, 4 * k, 1)))"
 
 
-def _neighbours(sets: DataFrame, percent: int, few: bool, sketch: str = "bins") -> DataFrame:
-    """Candidates among distinct sets that are in different groups so far."""
+def _paths(trees: str) -> str:
+    """For each of the trees, its number and the hashes that make a region there."""
     width = 4 * BASE_DEPTH
-    # A path is the tree's number and the hashes in the tree's own order.
-    paths = F.expr(f"""transform(sequence(0, {TREES - 1}), t -> concat(unhex(lpad(hex(t), 2, '0')),
-            substring(concat(signature, signature), t * {width} + 1, {4 * SORT_DEPTH})))""")
-    forest = sets.select("id", "group", "n_shingles", F.expr(sketch).alias("sketch"), F.explode(paths).alias("path"))
+    return f"transform({trees}, t -> concat(unhex(lpad(hex(t), 2, '0')), substring(signature, t * {width} + 1, {width})))"
+
+
+def _neighbours(sets: DataFrame, percent: int, few: bool, sketch: str = "bins") -> DataFrame:
+    """Candidates among distinct sets that are in different groups so far, outside of crowded regions."""
+    trees = f"filter(sequence(0, {TREES - 1}), t -> (crowded & shiftleft(1, t)) = 0)"
+    forest = sets.select("id", "group", "n_shingles", F.expr(sketch).alias("sketch"), F.explode(F.expr(_paths(trees))).alias("path"))
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (forest.repartitionByRange(parts, "path").sortWithinPartitions("path", "id")
+    return (forest.repartition(parts, "path").sortWithinPartitions("path", "id")
             .mapInArrow(_candidates(percent, few), "id LONG, other LONG, share DOUBLE, tree INT"))
 
 
+def _crowds(sets: DataFrame) -> DataFrame:
+    """(id, path, blocks) of the members of all regions with more than ``CROWD`` distinct sets."""
+    forest = sets.select("id", F.explode(F.expr(_paths(f"sequence(0, {TREES - 1})"))).alias("path"))
+    large = forest.groupBy("path").count().where(F.col("count") > CROWD)
+    return forest.join(large.select("path", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "path")
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets share."""
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    shared = counts > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(shared.sum()), 4096):
+        here = slice(*np.searchsorted(column, (start, start + 4096)))
+        held = np.zeros((len(sets), 4096), dtype=np.float32)
+        held[row[here], column[here] - start] = 1
+        common += held @ held.T
+    common = common.astype(np.int64)
+    np.fill_diagonal(common, [len(x) for x in sets])
+    return common
+
+
+def _crowd_links(crowds: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(a, b) links that join all members of crowded regions whose full shingle sets are similar enough."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_hashes((text.as_py() or "").encode(), words).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "shingles": pa.array(found, pa.binary())})
+
+    def link(members: pa.Table) -> pa.Table:
+        ids = members.column("id").to_numpy()
+        order = np.argsort(ids, kind="stable")
+        ids, held = ids[order], members.column("shingles").to_pylist()
+        sets = [np.frombuffer(held[k], dtype=np.uint64) for k in order]
+        common, sizes = common_shingles(sets), np.array([len(x) for x in sets])
+        similar = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
+        # Every member takes the lowest number among those similar to it, until all of a group have the same.
+        lowest, before = np.arange(len(ids)), None
+        while before is None or (lowest != before).any():
+            before = lowest
+            lowest = np.minimum(lowest, np.where(similar, lowest, len(ids)).min(axis=1, initial=len(ids)))
+            lowest = lowest[lowest]
+        linked = ids != ids[lowest]
+        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(ids[lowest][linked], pa.int64())})
+
+    # Each member goes to the tasks in which its block meets another one; a single block meets itself.
+    crowds = crowds.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    meetings = F.expr("""if(blocks = 1, array(struct(0L AS low, 0L AS high)), transform(
+        filter(sequence(0L, blocks - 1L), k -> k <> block), k -> struct(least(k, block) AS low, greatest(k, block) AS high)))""")
+    dealt = crowds.select("id", "path", F.explode(meetings).alias("meeting"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(crowds.select("id").distinct(), "id", "left_semi")
+    sets = store(texts.mapInArrow(shingles, "id LONG, shingles BINARY").where("length(shingles) > 0"), "crowded-sets")
+    return store(dealt.join(sets, "id").groupBy("path", "meeting").applyInArrow(link, "a LONG, b LONG").distinct(), "crowd-links")
+
+
 def _two_partners(pairs: DataFrame) -> DataFrame:
     """For each set the most similar neighbour, and the first of its region in the first tree that has one."""
     partners = pairs.groupBy("id").agg(
@@ -224,11 +288,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     distinct = store(sets.where("n_shingles > 0").groupBy("set_a", "set_b")
                      .agg(F.min("doc_id").alias("id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature"),
                           F.min("bins").alias("bins")), "distinct-sets")
+    crowds = store(_crowds(distinct), "crowds")
+    trees = crowds.groupBy("id").agg(F.expr("bit_or(shiftleft(1, conv(hex(substring(path, 1, 1)), 16, 10)::int))").alias("crowded"))
+    crowd_links = _crowd_links(crowds, docs, words, percent)
     # Most sets have no partner: find the others with a coarse sketch, and go on with those.
-    alone = distinct.withColumn("group", F.col("id"))
+    alone = distinct.join(trees, "id", "left").withColumns({"crowded": F.coalesce("crowded", F.lit(0)), "group": F.col("id")})
     members = store(alone.join(_neighbours(alone, percent, few=True, sketch=COARSE).select("id").distinct(), "id"), "members")
-    groups = connected_components(_links(_two_partners(_neighbours(members, percent, few=True)), docs, words, percent))
-    for few in (True, False):
+    groups = connected_components(crowd_links)
+    for few in (True, True, False):
         grouped = members.drop("group").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
         pairs = _neighbours(grouped, percent, few)
         more = _links(_two_partners(pairs) if few else pairs, docs, words, percent)

@@ -42,6 +42,20 @@ def test_equals_brute_force(texts_df):
         assert got == brute(pairs, words, 80)
 
 
+def test_true_pairs_in_a_large_family_just_below_the_limit(texts_df):
+    # Made-up texts: variants of one text of 100 words. Most have 8 words changed and share about 74 %
+    # with each other; three have 5 changed, so that they share 82 % among them and 77 % with the rest.
+    rng = random.Random(8)
+    hidden = {150: range(5), 350: range(5, 10), 550: range(10, 15)}
+    pairs = []
+    for i in range(600):
+        places = set(hidden.get(i) or rng.sample(range(15, 100), 8))
+        pairs.append((i, " ".join(f"x{i}-{k}" if k in places else f"w{k}" for k in range(100))))
+    expected = brute(pairs, 1, 80)
+    assert [r[0] for r in expected if r[2] == 150] == [150, 350, 550]
+    assert sorted(tuple(r) for r in near_duplicate_groups(texts_df(pairs), 1).collect()) == expected
+
+
 def test_long_chain(spark):
     edges = [(k, k + 1) for k in range(1, 60)] + [(100, 101), (7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a LONG, b LONG")).collect()}
