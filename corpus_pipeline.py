@@ -29,9 +29,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its runs of five words."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its runs of five words.
+
+    Rows without a ``doc_id`` are not compared, and all of them stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicate_groups(named).where("kept").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

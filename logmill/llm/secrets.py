@@ -145,14 +145,16 @@ def _to_search(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def _applies(rule: Rule) -> Column:
-    return F.array_contains("secret_kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+    # The index can't tell rows without a doc_id apart, so they are searched with every rule.
+    return F.col("doc_id").isNull() | F.array_contains("secret_kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(doc_id, secrets): spans of all secrets of each text, by start and then by rule.
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Matches of one rule don't
-    overlap; those of different rules may.  Null and empty texts have no secrets.
+    overlap; those of different rules may.  Null and empty texts have no secrets.  Rows without a
+    ``doc_id`` are searched with all rules.
     """
     rows = _to_search(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), rules)
     none = F.array().cast("array<struct<start:int,number:int,end:int,kind:string>>")
@@ -163,7 +165,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str = "<secret>") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; ``n_chars`` follows where it is there.
 
-    All rows and columns stay.  Null texts stay null.
+    All rows and columns stay.  Null texts stay null.  Rows without a ``doc_id`` are masked too.
     """
     columns = docs.columns
     text = F.col("text")

@@ -17,3 +17,9 @@ def test_stages_on_odd_rows(spark, texts_df, test_data_dir):
             assert out.select("doc_id").distinct().count() == out.count() <= rows.count()
             assert (out.count() > 0) != empty, name
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_near_copies_go_and_rows_without_an_id_stay(spark, texts_df):
+    docs = texts_df([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")])
+    rows = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert sorted(r.doc_id or 0 for r in rows) == [0, 0, 1]
