@@ -163,7 +163,7 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
             if len(batch):
                 x = _matrix(batch["x"])
                 whole, rest = model.centred(x)
-                fits = ((whole * float(model.count) - rest) ** 2).sum(axis=1) < 2.0**62
+                fits = ((whole * float(model.count) - rest) ** 2).sum(axis=1) < 2.0**63 * (1 - 1e-9)
                 apart = np.where(fits[:, None], whole, 0) * model.count - rest
                 deviation = pa.array((apart * apart).sum(axis=1), mask=~fits)
                 yield pa.record_batch([batch["vec_id"], deviation, pa.array(model.project(x).tolist(), pa.list_(pa.float64()))],

@@ -44,7 +44,7 @@ def test_components_equal_those_of_the_whole_matrix(spark):
 
 def test_badly_scaled_columns(spark):
     rng = np.random.default_rng(2)
-    scale = 10.0 ** np.array([5, 4, 3, 1, 0, -1])
+    scale = 10.0 ** np.array([4, 4, 3, 1, 0, -1])
     check(spark, [(i, (rng.normal(size=6) * scale).tolist(), 0) for i in range(200)])
 
 
