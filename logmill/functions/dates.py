@@ -50,3 +50,8 @@ def parse_iso8601(text: Column) -> Column:
     has_zone = t.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
     iso_shape = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?")
     return F.when(iso_shape, F.try_to_timestamp(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))))
+
+
+def iso8601_millis(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` of an instant, in UTC."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")

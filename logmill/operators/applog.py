@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from logmill.functions.dates import parse_iso8601
+from logmill.functions.dates import iso8601_millis, parse_iso8601
 from logmill.functions.grok import capture_groups, evaluate_once, group
 from logmill.operators.access import failure_tags
 
@@ -93,10 +93,8 @@ def format_json_line(event_time: Column, level: Column, logger: Column, node: Co
     """One JSON object per event: ``@timestamp`` (UTC, milliseconds, ``Z``),
     ``log.level`` (upper case), ``log.logger``, ``node.name`` (left out when
     null) and ``message``; newlines in values are escaped by the JSON writer."""
-    ts_text = F.date_format(F.convert_timezone(None, F.lit("UTC"), event_time),
-                            "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
     return F.to_json(F.struct(
-        ts_text.alias("@timestamp"),
+        iso8601_millis(event_time).alias("@timestamp"),
         F.upper(level).alias("log.level"),
         logger.alias("log.logger"),
         node.alias("node.name"),

@@ -8,7 +8,7 @@ GC figures or a leading index reference from the message; parse the time;
 copy the flat fields to their standard names.
 
 The JSON is decoded once with ``from_json`` into a declared struct that
-lists both spellings of every field used, so the whole pipeline is one
+lists all spellings of every field used, so the whole pipeline is one
 projection and one filter — no shuffle.
 """
 
@@ -16,35 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from logmill.functions.dates import parse_iso8601
+from logmill.functions.dates import iso8601_millis, parse_iso8601
 from logmill.functions.grok import evaluate_once
+from logmill.operators.documents import FIELD_LIST, document_fields, field_value, spelled_schema
 
 JSON_ERROR = "Error while parsing JSON"
 PIPELINE_ERROR = "cannot evaluate the dataset condition: the event has no event.dataset"
 SERVER_DATASET = "elasticsearch.server"
 SERVICE_TYPE = "elasticsearch"
 
-_PAIR = "STRUCT<name: STRING, id: STRING>"
-_CLUSTER = "STRUCT<name: STRING, uuid: STRING>"
-# Fields read from a server log object, in dotted and in nested spelling.
-DECODED_SCHEMA = (
-    "`@timestamp` STRING, message STRING, level STRING, component STRING, type STRING, "
-    "`log.level` STRING, `log.logger` STRING, log STRUCT<level: STRING, logger: STRING>, "
-    f"`cluster.name` STRING, `cluster.uuid` STRING, cluster {_CLUSTER}, "
-    f"`node.name` STRING, `node.id` STRING, node {_PAIR}, "
-    "`event.dataset` STRING, event STRUCT<dataset: STRING>, "
-    "`error.stack_trace` STRING, `error.message` STRING, `error.type` STRING, "
-    "error STRUCT<stack_trace: STRING, message: STRING, type: STRING>, "
-    "`elasticsearch.index.name` STRING, `elasticsearch.index.id` STRING, "
-    f"`elasticsearch.index` {_PAIR}, "
-    "`elasticsearch.cluster.name` STRING, `elasticsearch.cluster.uuid` STRING, "
-    "`elasticsearch.node.name` STRING, `elasticsearch.node.id` STRING, "
-    "`elasticsearch.component` STRING, "
-    f"elasticsearch STRUCT<index: {_PAIR}, cluster: {_CLUSTER}, node: {_PAIR}, component: STRING>"
-)
+# Fields read from a server log object.
+DECODED_SCHEMA = spelled_schema([
+    "@timestamp", "message", "level", "component", "log.level", "event.dataset",
+    "cluster.name", "cluster.uuid", "node.name", "node.id", "error.stack_trace", "error.message",
+    "elasticsearch.component", "elasticsearch.index.name", "elasticsearch.index.id",
+    "elasticsearch.cluster.name", "elasticsearch.cluster.uuid", "elasticsearch.node.name", "elasticsearch.node.id"])
 # Only used to tell an array stack trace from a string one.
-STACK_ARRAY_SCHEMA = ("`error.stack_trace` ARRAY<STRING>, "
-                      "error STRUCT<stack_trace: ARRAY<STRING>>")
+STACK_ARRAY_SCHEMA = spelled_schema(["error.stack_trace"], "ARRAY<STRING>")
 
 NUMBER = r"[+-]?\d++(?:\.\d++)?"
 # [gc][N] overhead, spent [Tu] collecting in the last [Tu]   (found anywhere)
@@ -64,16 +52,6 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(t.startswith("{") & one, F.lit(False))
 
 
-def dotted_or_nested(decoded: Column, dotted: str, *nested: str) -> Column:
-    """The dotted key's value when present, else the nested spelling's."""
-    if not nested:
-        return decoded[dotted]
-    path = decoded
-    for part in nested:
-        path = path[part]
-    return F.coalesce(decoded[dotted], path)
-
-
 def decode(lines: DataFrame, message: str = "message") -> DataFrame:
     """Add ``_obj`` (is a JSON object) and ``_j`` (the decoded struct), once per row."""
     text = F.col(message)
@@ -83,20 +61,6 @@ def decode(lines: DataFrame, message: str = "message") -> DataFrame:
     })
 
 
-def decoded_fields(text: Column) -> Column:
-    """All top-level keys of a JSON object with their values as text; null for other text.
-
-    Nothing has to be declared for it: nested objects and arrays stay JSON text.  The last
-    of equal keys wins, and fractions lose trailing zeros (1.50 becomes 1.5).  The message and a dotted stack trace are left out, because they
-    are long and have columns of their own.
-    """
-    pairs = F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))
-    keys = F.transform(pairs, lambda p: p["key"])
-    last = F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), p["key"])
-                    & ~p["key"].isin("message", "error.stack_trace"))
-    return F.when(is_json_object(text), F.map_from_entries(last))
-
-
 def decode_json(lines: DataFrame) -> DataFrame:
     """Per line: ``is_object``, decoded ``message`` (raw text for non-objects),
     ``key_count`` (distinct top-level keys) and ``error_message``."""
@@ -108,8 +72,7 @@ def decode_json(lines: DataFrame) -> DataFrame:
         obj.alias("is_object"),
         F.when(obj, j["message"]).otherwise(F.col("message")).alias("message"),
         F.when(obj, F.size(F.array_distinct(F.json_object_keys("message")))).alias("key_count"),
-        F.when(obj, dotted_or_nested(j, "error.message", "error", "message"))
-         .otherwise(F.lit(JSON_ERROR)).alias("error_message"),
+        F.when(obj, field_value(j, "error.message")).otherwise(F.lit(JSON_ERROR)).alias("error_message"),
     )
 
 
@@ -119,11 +82,11 @@ def expand_dots(lines: DataFrame) -> DataFrame:
     j = F.col("_j")
     return d.select(
         "line_id",
-        dotted_or_nested(j, "cluster.name", "cluster", "name").alias("cluster_name"),
-        dotted_or_nested(j, "cluster.uuid", "cluster", "uuid").alias("cluster_uuid"),
-        dotted_or_nested(j, "node.name", "node", "name").alias("node_name"),
-        dotted_or_nested(j, "log.level", "log", "level").alias("log_level"),
-        dotted_or_nested(j, "event.dataset", "event", "dataset").alias("event_dataset"),
+        field_value(j, "cluster.name").alias("cluster_name"),
+        field_value(j, "cluster.uuid").alias("cluster_uuid"),
+        field_value(j, "node.name").alias("node_name"),
+        field_value(j, "log.level").alias("log_level"),
+        field_value(j, "event.dataset").alias("event_dataset"),
     )
 
 
@@ -133,9 +96,9 @@ def joined_stack_trace(decoded: Column, message: Column) -> Column:
     A value read as text that starts with ``[`` may be an array; only then
     is the line decoded again with an array type to tell the two apart.
     """
-    as_text = dotted_or_nested(decoded, "error.stack_trace", "error", "stack_trace")
+    as_text = field_value(decoded, "error.stack_trace")
     arrays = F.from_json(message, STACK_ARRAY_SCHEMA)
-    as_array = dotted_or_nested(arrays, "error.stack_trace", "error", "stack_trace")
+    as_array = field_value(arrays, "error.stack_trace")
     return F.when(F.ltrim(as_text).startswith("["),
                   F.coalesce(F.array_join(as_array, "\n"), as_text)).otherwise(as_text)
 
@@ -190,21 +153,20 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
     d = decode(lines)
     j = F.col("_j")
     obj = F.col("_obj")
-    decoded_dataset = F.when(obj, dotted_or_nested(j, "event.dataset", "event", "dataset"))
+    decoded_dataset = F.when(obj, field_value(j, "event.dataset"))
     d = d.withColumn("_dataset", F.coalesce(decoded_dataset, F.col("dataset")))
     d = d.filter(F.col("_dataset").isNull() | (F.col("_dataset") == SERVER_DATASET))
     failed = F.col("_dataset").isNull()
 
     msg0 = F.when(obj, j["message"]).otherwise(F.col("message"))
-    json_err = F.when(~obj, F.lit(JSON_ERROR)).otherwise(
-        dotted_or_nested(j, "error.message", "error", "message"))
+    json_err = F.when(~obj, F.lit(JSON_ERROR)).otherwise(field_value(j, "error.message"))
     staged = evaluate_once(d, {"_msg0": msg0, "_json_err": json_err})
     gc = gc_fields(F.col("_msg0"))
     name, ident = index_ref(F.col("_msg0"))
     no_gc = gc["gc_kind"].isNull()
 
-    def flat(dotted: str, *nested: str) -> Column:
-        return F.when(obj, dotted_or_nested(j, dotted, *nested))
+    def flat(field: str) -> Column:
+        return F.when(obj, field_value(j, field))
 
     def copy(src: Column, existing: Column) -> Column:
         return F.coalesce(F.nullif(src, F.lit("")), existing)
@@ -214,25 +176,16 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
         "message": F.coalesce(gc["_young_rest"], F.col("_msg0")),
         "dataset": F.col("_dataset"),
         "service_type": F.lit(SERVICE_TYPE),
-        "log_level": copy(flat("level"), flat("log.level", "log", "level")),
+        "log_level": copy(flat("level"), flat("log.level")),
         "error_message": F.col("_json_err"),
         "stack_trace": F.when(obj, joined_stack_trace(j, F.col("message"))),
-        "cluster_name": copy(flat("cluster.name", "cluster", "name"),
-                             flat("elasticsearch.cluster.name", "elasticsearch", "cluster", "name")),
-        "cluster_uuid": copy(flat("cluster.uuid", "cluster", "uuid"),
-                             flat("elasticsearch.cluster.uuid", "elasticsearch", "cluster", "uuid")),
-        "node_name": copy(flat("node.name", "node", "name"),
-                          flat("elasticsearch.node.name", "elasticsearch", "node", "name")),
-        "node_id": copy(flat("node.id", "node", "id"),
-                        flat("elasticsearch.node.id", "elasticsearch", "node", "id")),
-        "component": copy(flat("component"),
-                          flat("elasticsearch.component", "elasticsearch", "component")),
-        "index_name": F.coalesce(flat("elasticsearch.index.name"), F.when(obj, j["elasticsearch.index"]["name"]),
-                                 F.when(obj, j["elasticsearch"]["index"]["name"]),
-                                 F.when(no_gc, name)),
-        "index_id": F.coalesce(flat("elasticsearch.index.id"), F.when(obj, j["elasticsearch.index"]["id"]),
-                               F.when(obj, j["elasticsearch"]["index"]["id"]),
-                               F.when(no_gc, ident)),
+        "cluster_name": copy(flat("cluster.name"), flat("elasticsearch.cluster.name")),
+        "cluster_uuid": copy(flat("cluster.uuid"), flat("elasticsearch.cluster.uuid")),
+        "node_name": copy(flat("node.name"), flat("elasticsearch.node.name")),
+        "node_id": copy(flat("node.id"), flat("elasticsearch.node.id")),
+        "component": copy(flat("component"), flat("elasticsearch.component")),
+        "index_name": F.coalesce(flat("elasticsearch.index.name"), F.when(no_gc, name)),
+        "index_id": F.coalesce(flat("elasticsearch.index.id"), F.when(no_gc, ident)),
     }
     for k in ("gc_overhead_seq", "gc_collection_time", "gc_collection_unit", "gc_observation_time",
               "gc_observation_unit", "gc_young_one", "gc_young_two"):
@@ -250,3 +203,51 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
         else:
             out_cols.append(F.when(~failed, expr).alias(k))
     return staged.select(*carried, *out_cols, failed.alias("pipeline_failed"))
+
+
+# Normalised columns and the document fields that they become.
+DOCUMENT_FIELDS = {
+    "message": "message", "dataset": "event.dataset", "service_type": "service.type", "log_level": "log.level",
+    "error_message": "error.message",
+    "cluster_name": "elasticsearch.cluster.name", "cluster_uuid": "elasticsearch.cluster.uuid",
+    "node_name": "elasticsearch.node.name", "node_id": "elasticsearch.node.id",
+    "component": "elasticsearch.component",
+    "index_name": "elasticsearch.index.name", "index_id": "elasticsearch.index.id",
+    "gc_overhead_seq": "elasticsearch.server.gc.overhead_seq",
+    "gc_collection_unit": "elasticsearch.server.gc.collection_duration.unit",
+    "gc_observation_unit": "elasticsearch.server.gc.observation_duration.unit",
+    "gc_young_one": "elasticsearch.server.gc.young.one", "gc_young_two": "elasticsearch.server.gc.young.two",
+}
+GC_TIMES = {"elasticsearch.server.gc.collection_duration.time": 2, "elasticsearch.server.gc.observation_duration.time": 4}
+# Their values have been copied below ``elasticsearch`` and ``log``.
+COPIED = ("cluster", "node", "level", "component")
+
+
+def server_documents(lines: DataFrame) -> DataFrame:
+    """Whole server events: every decoded field, declared or not, with the normalised ones in place.
+
+    ``document`` maps each dotted path to its values as text, more than one for an array.  Lines are
+    kept and dropped as in ``normalize_server_log``; those without any dataset keep their fields as
+    they were decoded, with the error ``no dataset``.  All other columns but ``dataset`` are kept.
+    """
+    carried = [c for c in lines.columns if c not in ("message", "dataset")]
+    events = normalize_server_log(lines.withColumn("_text", F.col("message")), keep_gc_kind=True)
+    events = events.withColumn("_decoded", F.coalesce(document_fields("_text"), F.array().cast(FIELD_LIST)))
+    failed = F.col("pipeline_failed")
+
+    def entry(field: str, value: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), F.array(value.cast("string")).alias("texts"))
+
+    traces = F.flatten(F.transform(F.filter("_decoded", lambda f: f["field"] == "error.stack_trace"), lambda f: f["texts"]))
+    joined = entry("error.stack_trace", F.when(F.size(traces) > 0, F.array_join(traces, "\n")))
+    normalised = [entry(field, F.col(column)) for column, field in DOCUMENT_FIELDS.items()]
+    normalised += [entry(field, F.when(F.col("gc_kind") == "overhead", F.regexp_extract("message", GC_OVERHEAD, i))) for field, i in GC_TIMES.items()]
+    normalised += [entry("@timestamp", iso8601_millis(F.col("event_time")))]
+    unread = [entry("message", F.when(F.size("_decoded") == 0, F.col("message"))), entry("error.message", F.lit("no dataset"))]
+    placed = F.filter(F.when(failed, F.array(joined, *unread)).otherwise(F.array(joined, *normalised)), lambda f: f["texts"][0].isNotNull())
+
+    names = F.transform(placed, lambda f: f["field"])
+    others = F.filter("_decoded", lambda f: (F.size(f["texts"]) > 0) & ~F.array_contains(names, f["field"])
+                      & (failed | ~F.substring_index(f["field"], ".", 1).isin(*COPIED)))
+    document = F.concat(placed, F.transform(others, lambda f: F.struct(f["field"], f["texts"])))
+    return events.select(*carried, "event_time", F.map_from_entries(document).alias("document"))

@@ -17,7 +17,7 @@ from logmill.operators.access import PARSE_FAILURE, structure_access_log
 from logmill.operators.applog import structure_app_log
 from logmill.operators.enrich import enrich_geo, enrich_user_agent
 from logmill.operators.multiline import assemble_multiline
-from logmill.operators.serverlog import decoded_fields, normalize_server_log
+from logmill.operators.serverlog import normalize_server_log, server_documents
 from logmill.plans.syslog import syslog_records
 from logmill.session import new_output_dir
 from logmill.sources.datasets import read_datasets
@@ -73,10 +73,8 @@ def normalize_server_dataset(lines: DataFrame) -> DataFrame:
 
     The referenced index found in the event becomes ``index_name_ref``;
     ``index_name`` is the target index ``logs-elasticsearch.server-<namespace>``.
-    ``fields`` keeps every decoded key, declared or not.
     """
     collected = read_datasets(lines).filter(F.col("dataset") == "elasticsearch.server")
-    collected = collected.withColumn("fields", decoded_fields(F.col("message")))
     events = normalize_server_log(collected).withColumnRenamed("index_name", "index_name_ref")
     return (events
             .withColumn("index_name", F.concat(F.lit(SERVER_INDEX), F.col("namespace")))
@@ -139,7 +137,7 @@ SERVER_STORED = ("line_id", "file_path", "line_no", "namespace", "shipped_at", "
                  "cluster_name", "cluster_uuid", "node_name", "node_id", "component", "index_name_ref",
                  "index_id", "gc_overhead_seq", "gc_collection_time", "gc_collection_unit",
                  "gc_observation_time", "gc_observation_unit", "gc_young_one", "gc_young_two",
-                 "fields", "index_name", "event_date")
+                 "index_name", "event_date")
 
 
 def prepare_server_events(lines: DataFrame) -> DataFrame:
@@ -157,6 +155,20 @@ def ingest_server_logs(spark: SparkSession, data_dir: str, out_dir: str | None =
         "cluster_name", "node_name", "index_name_ref", "error_message")
 
 
+def index_server_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store whole server documents, undeclared fields included; one row for each value read back.
+
+    The index keeps one row per event with its ``document``, partitioned by event date, so new
+    fields never change its schema.
+    """
+    out_dir = out_dir or new_output_dir(spark, "documents")
+    events = server_documents(read_table(spark, data_dir, "server_json_lines"))
+    events = events.withColumn("event_date", utc_date(F.col("event_time")))
+    write_index(events, out_dir, ("event_date",))
+    fields = read_index(spark, out_dir, events.schema).select("line_id", F.explode("document").alias("field", "texts"))
+    return fields.select("line_id", "field", F.explode("texts").alias("value"))
+
+
 def write_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append parsed syslog events to ``logstash-syslog`` partitioned by event date; read back."""
     root = out_dir or new_output_dir(spark, "index")

@@ -89,13 +89,12 @@ def test_normalize(spark):
     assert got[12]["index_name"] is None and got[13]["index_name"] is None
 
 
-def test_stored_events_keep_undeclared_keys(spark):
-    from logmill.plans.ingest import prepare_server_events
+def test_partly_dotted_keys_are_read(spark):
     # Made-up server log objects.
-    texts = ['{"event.dataset": "elasticsearch.server", "trace.id": "t1", "trace.id": "t2", "process": {"pid": 4}, "n": 1.50, "message": "m"}',
-             '{"event.dataset": "elasticsearch.server", "elasticsearch.index": {"name": "i9", "id": "u9"}}', "no json", "{}"]
+    texts = ['{"elasticsearch": {"node.name": "n1", "index.name": "i1"}, "message": "m"}',
+             '{"elasticsearch.node": {"name": "n2"}, "elasticsearch": {"node.name": "lost", "node": {"id": "d2"}}}',
+             '{"elasticsearch.index": {"name": "i9", "id": "u9"}}']
     rows = [(i, PATH, i, "elasticsearch.server", "default", SHIP, t) for i, t in enumerate(texts)]
-    got = prepare_server_events(spark.createDataFrame(rows, SCHEMA)).orderBy("line_id").collect()
-    assert got[0].fields == {"event.dataset": "elasticsearch.server", "trace.id": "t2", "process": '{"pid":4}', "n": "1.5"}
-    assert (got[1].index_name_ref, got[1].index_id) == ("i9", "u9")
-    assert got[2].fields is None and got[3].fields == {}
+    got = normalize_server_log(spark.createDataFrame(rows, SCHEMA)).orderBy("line_id").collect()
+    assert [(r.node_name, r.node_id, r.index_name, r.index_id) for r in got] == [
+        ("n1", None, "i1", None), ("n2", "d2", None, None), (None, None, "i9", "u9")]
