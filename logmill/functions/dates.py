@@ -44,9 +44,9 @@ def parse_iso8601(text: Column) -> Column:
     """ISO 8601 date-time to a UTC instant; text without an offset is UTC.
 
     Accepts ``Z``, ``+hh:mm``, ``+hhmm`` and ``+hh`` offsets and any
-    fraction of a second.  Anything else gives null.
+    fraction of a second, after a dot or a comma.  Anything else gives null.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(F.trim(text), r"(?<=:\d{2}),(?=\d)", ".")
     has_zone = t.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$")
     iso_shape = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?")
     return F.when(iso_shape, F.try_to_timestamp(F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))))
