@@ -55,3 +55,14 @@ def parse_iso8601(text: Column) -> Column:
 def iso8601_millis(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSZ`` of an instant, in UTC."""
     return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def parse_date(text: Column, formats: list[str]) -> Column:
+    """Instant in the first format that fits, null if none does.
+
+    ``ISO8601`` stands for every form that ``parse_iso8601`` accepts; other formats are patterns of
+    local time in UTC.
+    """
+    tries = [parse_iso8601(text) if f == "ISO8601" else
+             F.try_to_timestamp(F.concat(F.trim(text), F.lit(" +0000")), F.lit(f"{f} Z")) for f in formats]
+    return F.coalesce(*tries)

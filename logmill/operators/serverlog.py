@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from logmill.functions.dates import iso8601_millis, parse_iso8601
+from logmill.functions.extract import Patterns
 from logmill.functions.grok import evaluate_once
 from logmill.operators.documents import FIELD_LIST, document_fields, field_value, spelled_schema
 
@@ -34,14 +35,16 @@ DECODED_SCHEMA = spelled_schema([
 # Only used to tell an array stack trace from a string one.
 STACK_ARRAY_SCHEMA = spelled_schema(["error.stack_trace"], "ARRAY<STRING>")
 
-NUMBER = r"[+-]?\d++(?:\.\d++)?"
-# [gc][N] overhead, spent [Tu] collecting in the last [Tu]   (found anywhere)
-GC_OVERHEAD = (r"\[gc\]\[(" + NUMBER + r")\] overhead, spent \[(" + NUMBER + r")(.*?)\] "
-               r"collecting in the last \[(" + NUMBER + r")(.*?)\]")
-# [gc][young][N1][N2] then spaces and the rest of the message   (found anywhere)
-GC_YOUNG = r"(?s)\[gc\]\[young\]\[(" + NUMBER + r")\]\[(" + NUMBER + r")\]\s*(.*)"
-# A leading [name] or [name/id]; the id runs to the first ']'.
-INDEX_REF = r"^\[([a-zA-Z0-9_.-]*)(?:\]|/([^\]]*)\])"
+# What a server message may report, tried in this order: garbage collection, or a leading [index] or [index/id].
+REPORTS = Patterns({
+    "overhead": r"\[gc\]\[%{NUMBER:gc_overhead_seq}\] overhead, spent \[%{NUMBER:gc_collection_time}%{UNIT:gc_collection_unit}\] "
+                r"collecting in the last \[%{NUMBER:gc_observation_time}%{UNIT:gc_observation_unit}\]",
+    "young": r"\[gc\]\[young\]\[%{NUMBER:gc_young_one}\]\[%{NUMBER:gc_young_two}\]\s*%{REST:rest}",
+    "index": r"\A\[%{NAME:index_name}(?:\]|/%{ID:index_id}\])",
+}, {"NUMBER": r"[+-]?\d++(?:\.\d++)?", "UNIT": r".*?", "REST": r"[\s\S]*", "NAME": r"[a-zA-Z0-9_.-]*", "ID": r"[^\]]*"}, anywhere=True)
+GC_FIELDS = ("gc_overhead_seq", "gc_collection_time", "gc_collection_unit", "gc_observation_time",
+             "gc_observation_unit", "gc_young_one", "gc_young_two")
+GC_TIMES = ("gc_collection_time", "gc_observation_time")
 
 
 def is_json_object(text: Column) -> Column:
@@ -111,44 +114,13 @@ def join_stack_trace(lines: DataFrame) -> DataFrame:
     return st.withColumn("n_frames", F.size(F.split("stack_trace", "\n")).cast("int"))
 
 
-def gc_fields(message: Column) -> dict[str, Column]:
-    """GC overhead or young-collection figures of a message (first pattern that matches)."""
-    over = message.rlike(GC_OVERHEAD)
-    young = ~over & message.rlike(GC_YOUNG)
-
-    def o(i: int) -> Column:
-        return F.when(over, F.regexp_extract(message, GC_OVERHEAD, i))
-
-    def y(i: int) -> Column:
-        return F.when(young, F.regexp_extract(message, GC_YOUNG, i))
-
-    return {
-        "gc_kind": F.when(over, F.lit("overhead")).when(young, F.lit("young")),
-        "gc_overhead_seq": o(1),
-        "gc_collection_time": o(2).try_cast("double"),
-        "gc_collection_unit": o(3),
-        "gc_observation_time": o(4).try_cast("double"),
-        "gc_observation_unit": o(5),
-        "gc_young_one": y(1),
-        "gc_young_two": y(2),
-        "_young_rest": y(3),
-    }
-
-
-def index_ref(message: Column) -> tuple[Column, Column]:
-    """Index name and id from a leading ``[name]`` or ``[name/id]``."""
-    hit = message.rlike(INDEX_REF)
-    name = F.when(hit, F.nullif(F.regexp_extract(message, INDEX_REF, 1), F.lit("")))
-    ident = F.when(hit, F.nullif(F.regexp_extract(message, INDEX_REF, 2), F.lit("")))
-    return name, ident
-
-
-def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFrame:
+def normalize_server_log(lines: DataFrame, keep_report: bool = False) -> DataFrame:
     """Normalise JSON server-log lines (input: ``line_id``, ``dataset``, ``message``, ...).
 
     Lines of another dataset are dropped.  Lines whose dataset cannot be
     told at all are kept with ``error_message`` set and every other field
     null, as the pipeline stops there.  Other input columns are carried.
+    ``keep_report`` adds the kind of a GC report and its times as written.
     """
     d = decode(lines)
     j = F.col("_j")
@@ -161,9 +133,10 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
     msg0 = F.when(obj, j["message"]).otherwise(F.col("message"))
     json_err = F.when(~obj, F.lit(JSON_ERROR)).otherwise(field_value(j, "error.message"))
     staged = evaluate_once(d, {"_msg0": msg0, "_json_err": json_err})
-    gc = gc_fields(F.col("_msg0"))
-    name, ident = index_ref(F.col("_msg0"))
-    no_gc = gc["gc_kind"].isNull()
+    staged = evaluate_once(staged, {"_report": REPORTS.match(F.col("_msg0"))})
+
+    def reported(field: str) -> Column:
+        return REPORTS.field(F.col("_report"), field)
 
     def flat(field: str) -> Column:
         return F.when(obj, field_value(j, field))
@@ -173,7 +146,7 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
 
     fields = {
         "event_time": F.when(obj, parse_iso8601(j["@timestamp"])),
-        "message": F.coalesce(gc["_young_rest"], F.col("_msg0")),
+        "message": F.coalesce(reported("rest"), F.col("_msg0")),
         "dataset": F.col("_dataset"),
         "service_type": F.lit(SERVICE_TYPE),
         "log_level": copy(flat("level"), flat("log.level")),
@@ -184,14 +157,14 @@ def normalize_server_log(lines: DataFrame, keep_gc_kind: bool = False) -> DataFr
         "node_name": copy(flat("node.name"), flat("elasticsearch.node.name")),
         "node_id": copy(flat("node.id"), flat("elasticsearch.node.id")),
         "component": copy(flat("component"), flat("elasticsearch.component")),
-        "index_name": F.coalesce(flat("elasticsearch.index.name"), F.when(no_gc, name)),
-        "index_id": F.coalesce(flat("elasticsearch.index.id"), F.when(no_gc, ident)),
+        "index_name": F.coalesce(flat("elasticsearch.index.name"), F.nullif(reported("index_name"), F.lit(""))),
+        "index_id": F.coalesce(flat("elasticsearch.index.id"), F.nullif(reported("index_id"), F.lit(""))),
     }
-    for k in ("gc_overhead_seq", "gc_collection_time", "gc_collection_unit", "gc_observation_time",
-              "gc_observation_unit", "gc_young_one", "gc_young_two"):
-        fields[k] = gc[k]
-    if keep_gc_kind:
-        fields["gc_kind"] = gc["gc_kind"]
+    for k in GC_FIELDS:
+        fields[k] = reported(k).try_cast("double") if k in GC_TIMES else reported(k)
+    if keep_report:
+        fields["gc_kind"] = F.when(F.col("_report.pattern") != "index", F.col("_report.pattern"))
+        fields |= {f"{k}_text": reported(k) for k in GC_TIMES}
     carried = [c for c in lines.columns if c not in ("message", "dataset")]
     out_cols = []
     for k, expr in fields.items():
@@ -214,11 +187,12 @@ DOCUMENT_FIELDS = {
     "component": "elasticsearch.component",
     "index_name": "elasticsearch.index.name", "index_id": "elasticsearch.index.id",
     "gc_overhead_seq": "elasticsearch.server.gc.overhead_seq",
+    "gc_collection_time_text": "elasticsearch.server.gc.collection_duration.time",
+    "gc_observation_time_text": "elasticsearch.server.gc.observation_duration.time",
     "gc_collection_unit": "elasticsearch.server.gc.collection_duration.unit",
     "gc_observation_unit": "elasticsearch.server.gc.observation_duration.unit",
     "gc_young_one": "elasticsearch.server.gc.young.one", "gc_young_two": "elasticsearch.server.gc.young.two",
 }
-GC_TIMES = {"elasticsearch.server.gc.collection_duration.time": 2, "elasticsearch.server.gc.observation_duration.time": 4}
 # Their values have been copied below ``elasticsearch`` and ``log``.
 COPIED = ("cluster", "node", "level", "component")
 
@@ -231,7 +205,7 @@ def server_documents(lines: DataFrame) -> DataFrame:
     they were decoded, with the error ``no dataset``.  All other columns but ``dataset`` are kept.
     """
     carried = [c for c in lines.columns if c not in ("message", "dataset")]
-    events = normalize_server_log(lines.withColumn("_text", F.col("message")), keep_gc_kind=True)
+    events = normalize_server_log(lines.withColumn("_text", F.col("message")), keep_report=True)
     events = events.withColumn("_decoded", F.coalesce(document_fields("_text"), F.array().cast(FIELD_LIST)))
     failed = F.col("pipeline_failed")
 
@@ -241,7 +215,6 @@ def server_documents(lines: DataFrame) -> DataFrame:
     traces = F.flatten(F.transform(F.filter("_decoded", lambda f: f["field"] == "error.stack_trace"), lambda f: f["texts"]))
     joined = entry("error.stack_trace", F.when(F.size(traces) > 0, F.array_join(traces, "\n")))
     normalised = [entry(field, F.col(column)) for column, field in DOCUMENT_FIELDS.items()]
-    normalised += [entry(field, F.when(F.col("gc_kind") == "overhead", F.regexp_extract("message", GC_OVERHEAD, i))) for field, i in GC_TIMES.items()]
     normalised += [entry("@timestamp", iso8601_millis(F.col("event_time")))]
     unread = [entry("message", F.when(F.size("_decoded") == 0, F.col("message"))), entry("error.message", F.lit("no dataset"))]
     placed = F.filter(F.when(failed, F.array(joined, *unread)).otherwise(F.array(joined, *normalised)), lambda f: f["texts"][0].isNotNull())

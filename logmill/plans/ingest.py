@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logmill.functions.dates import utc_date
+from logmill.functions.dates import parse_date, utc_date
 from logmill.operators.access import PARSE_FAILURE, structure_access_log
 from logmill.operators.applog import structure_app_log
+from logmill.operators.documents import field_value, spelled_schema
 from logmill.operators.enrich import enrich_geo, enrich_user_agent
+from logmill.operators.fields import remove_fields, set_template, set_value
 from logmill.operators.multiline import assemble_multiline
-from logmill.operators.serverlog import normalize_server_log, server_documents
+from logmill.operators.serverlog import JSON_ERROR, is_json_object, normalize_server_log, server_documents
+from logmill.operators.steps import Step, run_steps
 from logmill.plans.syslog import syslog_records
 from logmill.session import new_output_dir
 from logmill.sources.datasets import read_datasets
@@ -169,6 +172,45 @@ def index_server_documents(spark: SparkSession, data_dir: str, out_dir: str | No
     return fields.select("line_id", "field", F.explode("texts").alias("value"))
 
 
+UI_DATASET = "kibana.log"
+UI_TIMES = ["ISO8601", "dd/MM/yyyy HH:mm:ss"]
+# Columns of UI-server events and the JSON fields that they come from.
+UI_FIELDS = {"log_level": "log.level", "logger": "log.logger", "pid": "process.pid", "message": "message",
+             "error_message": "error.message", "old_time": "@timestamp"}
+
+
+def _decode_ui_line(lines: DataFrame) -> DataFrame:
+    decoded = F.from_json("message", spelled_schema(list(UI_FIELDS.values())))
+    return lines.withColumns({name: field_value(decoded, field) for name, field in UI_FIELDS.items()})
+
+
+def ui_server_steps() -> list[Step]:
+    """From a raw line to an event: text that is no object keeps its words, and a time in no known format its text."""
+    time = parse_date(F.col("old_time"), UI_TIMES)
+    return [
+        Step(_decode_ui_line, fails=~is_json_object(F.col("message")),
+             recover=[Step(lambda df: set_value(df, "error_message", JSON_ERROR))]),
+        Step(lambda df: remove_fields(df.withColumn("event_time", time), "old_time"), fails=time.isNull(), recover=[]),
+        Step(lambda df: set_template(df, "index_name", "logs-{{dataset}}-{{namespace}}")),
+    ]
+
+
+def ui_server_events(lines: DataFrame) -> DataFrame:
+    """UI-server lines as events with the index they go to; every line gives one."""
+    return run_steps(read_datasets(lines).where(F.col("dataset") == UI_DATASET), ui_server_steps()).select(
+        "line_id", "file_path", "line_no", "shipped_at", "index_name", utc_date(F.col("event_time")).alias("event_date"), "event_time",
+        "old_time", "log_level", "logger", F.col("pid").try_cast("bigint").alias("pid"), "message", "error_message")
+
+
+def ingest_ui_server_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collect the UI-server dataset, decode it and append every event to ``logs-kibana.log-<namespace>``."""
+    out_dir = out_dir or new_output_dir(spark, "ui-server")
+    events = ui_server_events(read_table(spark, data_dir, "server_json_lines"))
+    write_index(events, out_dir, ("index_name", "event_date"))
+    return read_index(spark, out_dir, events.schema).select(
+        "line_id", "index_name", "event_date", "event_time", "old_time", "log_level", "logger", "pid", "message", "error_message")
+
+
 def write_index_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append parsed syslog events to ``logstash-syslog`` partitioned by event date; read back."""
     root = out_dir or new_output_dir(spark, "index")
