@@ -129,6 +129,17 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("quality_score", score(F.coalesce("text", F.lit(""))))
 
 
+def good_documents(docs: DataFrame, model: QualityModel, least: float = GOOD_FROM) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all columns as they were."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(text.as_py() or "") >= least for text in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and verdict of every document, from labels of those not held out."""
     docs = read_corpus(spark, data_dir, "documents")

@@ -1,5 +1,8 @@
 import os
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from logmill.llm import quality_classifier as Q
 
 
@@ -20,3 +23,10 @@ def test_odd_rows(spark, texts_df):
     labels = spark.createDataFrame([(1, 1), (3, 1), (3, None), (4, 0), (4, 0), (None, 1)], "doc_id LONG, quality INT")
     assert Q.with_quality(docs, Q.fit_quality_model(docs, labels)).count() == 5
     assert Q.with_quality(texts_df([]), Q.fit_quality_model(docs, labels)).count() == 0
+
+
+def test_good_documents_keep_all_columns(spark, texts_df):
+    docs = texts_df([(1, "some words"), (2, None), (3, ""), (3, "")]).withColumn("quality_score", F.lit("kept"))
+    always = Q.QualityModel(np.zeros(Q.BUCKETS, dtype=np.float32), 5.0)
+    assert Q.good_documents(docs, always).exceptAll(docs).count() == 0 and Q.good_documents(docs, always).count() == 4
+    assert Q.good_documents(docs, Q.QualityModel(always.weights, -5.0)).count() == 0
