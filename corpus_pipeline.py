@@ -17,15 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from logmill.llm.decontamination import without_leaks
 from logmill.llm.near_duplicates import near_duplicate_groups
 from logmill.llm.packing import pack_sequences
-from logmill.llm.quality_classifier import GOOD_FROM, fit_quality_model, with_quality
+from logmill.llm.quality_classifier import fit_quality_model, good_documents
 from logmill.llm.secrets import mask_secrets
 from logmill.llm.tables import read_corpus, store
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` texts at a time to Python, so that long ones don't fill an executor's memory.
+
+    Holds for the rest of the session.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a quality score of at least 0.7; null and empty texts are scored too."""
+    small_batches(spark)
     model = fit_quality_model(docs, read_corpus(spark, data_dir, "labels"))
-    return with_quality(docs, model).where(f"quality_score >= {GOOD_FROM}").select(*docs.columns)
+    return good_documents(docs, model)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
