@@ -5,11 +5,11 @@ file; lines before a file's first start form one event of their own.
 
 A per-file window would put a whole file in one task, and one file may hold
 a large share of all lines.  Instead each file is cut into chunks of
-``chunk_lines`` consecutive line numbers: a running maximum inside each
-(file, chunk) finds starts within the chunk, and a small per-chunk table
-carries the last start of earlier chunks across chunk borders.  Work per
-task is bounded by the chunk size, and the result does not depend on how
-files are split across tasks.
+``chunk_lines`` consecutive line numbers, and each chunk is folded on its own
+(``fold_pieces``).  Only the first and the last piece of a chunk can belong to
+an event that goes on elsewhere; ``join_pieces`` puts those together.  So the
+text of nearly all lines is shuffled once, and work per task is bounded by
+the chunk size.
 """
 
 from __future__ import annotations
@@ -32,65 +32,66 @@ def starts_unindented() -> Column:
     return (F.length("message") > 0) & ~first.isin(" ", "\t")
 
 
-def assign_event_start(lines: DataFrame, is_start: Column, file_col: str = "file_path",
-                       order_col: str = "line_no",
-                       chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Add ``_start_no``: the ``order_col`` of the event start owning each line (null before the first start)."""
-    chunk = F.floor(F.col(order_col) / F.lit(chunk_lines))
-    marked = lines.withColumn("_is_start", is_start).withColumn("_chunk", chunk)
-    own = F.when(F.col("_is_start"), F.col(order_col))
-    running = Window.partitionBy(file_col, "_chunk").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("_local_start", F.max(own).over(running))
-    # Last start of every earlier chunk of the same file: one row per chunk.
-    # A partial aggregate over the lines (no window), so its shuffle carries
-    # one row per (file, chunk) per task.
-    per_chunk = marked.groupBy(file_col, "_chunk").agg(F.max(own).alias("_chunk_last"))
-    before = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry = per_chunk.select(file_col, "_chunk",
-                             F.max("_chunk_last").over(before).alias("_carry"))
-    return (local.join(carry, [file_col, "_chunk"], "left")
-            .withColumn("_start_no", F.coalesce("_local_start", "_carry"))
-            .drop("_is_start", "_chunk", "_local_start", "_carry"))
-
-
-def fold_lines(lines: DataFrame, is_start: Column, file_col: str = "file_path",
-               order_col: str = "line_no", id_col: str = "line_id",
-               chunk_lines: int = DEFAULT_CHUNK_LINES,
-               extra: dict[str, Column] | None = None) -> DataFrame:
+def fold_pieces(lines: DataFrame, is_start: Column, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Fold the lines of each chunk into events or parts of events.
+
+    ``starts`` tells whether a piece begins with a start line, and ``open`` whether
+    lines from before or after the chunk may belong to it.  Other columns as in
+    ``fold_lines``.  Lines that arrive in several batches, each file's in order, may be
+    folded batch by batch.
+    """
+    columns = ["line_id", "file_path", "line_no", *(c for c in lines.columns if c == "shipped_at")]
+    cleaned = lines.select(*columns, strip_line_end(F.col("message")).alias("message"))
+    chunk = ["file_path", "_chunk"]
+    running = Window.partitionBy(*chunk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = (cleaned.withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)))
+              .withColumn("_start", F.max(F.when(is_start, F.col("line_no"))).over(running)))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("line_no").alias("o"), F.col("message").alias("m"))))
+    pieces = marked.groupBy(*chunk, "_start").agg(
+        F.min_by("line_id", "line_no").alias("event_id"),
+        F.min("line_no").alias("first_line_no"),
+        F.count(F.lit(1)).cast("int").alias("n_lines"),
+        F.array_join(F.transform(ordered, lambda x: x["m"]), "\n").alias("message"),
+        *(F.min_by(c, "line_no").alias(c) for c in columns[3:]))
+    starts = F.col("_start").isNotNull()
+    last = F.col("_start") == F.max("_start").over(Window.partitionBy(*chunk))
+    return pieces.withColumns({"starts": starts, "open": ~starts | last}).drop("_chunk", "_start")
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole events from the open pieces of ``fold_pieces``: each start with the pieces up to the next one.
+
+    A file has at most two open pieces for each chunk or batch.
+    """
+    so_far = Window.partitionBy("file_path").orderBy("first_line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = F.array_sort(F.collect_list(F.struct(F.col("first_line_no").alias("o"), F.col("message").alias("m"))))
+    return (pieces.withColumn("_event", F.count_if(F.col("starts")).over(so_far)).groupBy("file_path", "_event").agg(
+        F.min_by("event_id", "first_line_no").alias("event_id"),
+        F.array_join(F.transform(ordered, lambda x: x["m"]), "\n").alias("message"),
+        F.sum("n_lines").cast("int").alias("n_lines"),
+        *(F.min_by(c, "first_line_no").alias(c) for c in pieces.columns if c == "shipped_at"),
+        F.min("first_line_no").alias("first_line_no")).drop("_event"))
+
+
+def fold_lines(lines: DataFrame, is_start: Column, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Fold lines into events.
 
     Input: ``line_id``, ``file_path``, ``line_no`` and ``message`` (one
     trailing CR is removed first).  Output, one row per event:
     ``event_id`` (line id of its first line), ``file_path``,
     ``first_line_no``, ``n_lines`` and ``message`` (its lines joined by
-    newlines in order), plus any ``extra`` aggregates.
+    newlines in order), and ``shipped_at`` of its first line if there is such a column.
     """
-    cleaned = lines.withColumn("message", strip_line_end(F.col("message")))
-    owned = assign_event_start(cleaned, is_start, file_col, order_col, chunk_lines)
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"),
-                                                   F.col("message").alias("m"))))
-    aggs = [
-        F.min_by(id_col, order_col).alias("event_id"),
-        F.min(order_col).alias("first_line_no"),
-        F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.array_join(F.transform(ordered, lambda x: x["m"]), "\n").alias("message"),
-    ]
-    if extra:
-        aggs += [expr.alias(name) for name, expr in extra.items()]
-    return (owned.groupBy(file_col, "_start_no").agg(*aggs)
-            .select("event_id", file_col, "first_line_no", "n_lines", "message",
-                    *(extra or {}).keys()))
+    pieces = fold_pieces(lines, is_start, chunk_lines)
+    whole = pieces.where(~F.col("open")).drop("starts", "open")
+    return whole.unionByName(join_pieces(pieces.where("open")))
 
 
 def assemble_multiline(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Events of pattern-layout logs: a dated ``[yyyy-MM-ddT`` header starts each."""
-    return fold_lines(lines, starts_dated_header(), chunk_lines=chunk_lines,
-                      extra={"shipped_at": F.min_by("shipped_at", "line_no")}
-                      if "shipped_at" in lines.columns else None)
+    return fold_lines(lines, starts_dated_header(), chunk_lines)
 
 
 def fold_stack_traces(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Events of logs without timestamps: any unindented line starts one."""
-    return fold_lines(lines, starts_unindented(), chunk_lines=chunk_lines)
+    return fold_lines(lines, starts_unindented(), chunk_lines)
