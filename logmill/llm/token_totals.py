@@ -1,7 +1,7 @@
 """Token totals of a corpus, kept up to date from batches of changes.
 
 A change is signed: an inserted document adds its tokens, a deleted one takes them away,
-and a revised count adds the difference.  Each batch is summed by source, language and
+and a revision does both, because it may move a document to another source or language.  Each batch is summed by source, language and
 tokenizer version before it is stored, so totals come from a few small rows, however
 large the corpus is.  A batch may arrive again, or be written by two attempts at once:
 totals take the first committed attempt of each batch only.
@@ -13,12 +13,18 @@ import base64
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logmill.functions.dates import utc_date
+from logmill.llm.tables import read_corpus, store
+from logmill.session import new_output_dir
+
 KEYS = ("source", "lang", "tokenizer")
 DELTA_SCHEMA = "source STRING, lang STRING, tokenizer STRING, documents LONG, tokens LONG, batch STRING, attempt STRING"
 COMMIT_SCHEMA = "batch STRING, attempt STRING, committed_at TIMESTAMP"
+#: Tokenizer versions with their rank files.
+TOKENIZERS = {"byte_bpe_50k": "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k": "byte_bpe_multi_50k.tiktoken"}
 #: How byte-pair tokenizers divide a text before they look up its pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -43,7 +49,25 @@ def token_count(text: Column, rank_file: str, tokenizer_dir: str | None = None)
     return count(F.coalesce(text, F.lit("")))
 
 
-def signed_totals(changes: DataFrame) -> DataFrame:
+def signed_changes(history: DataFrame) -> DataFrame:
+    """What each change of a document takes from its old keys and adds to its new ones.
+
+    ``history`` has ``change_id``, which grows with the changes of a ``doc_id``, ``source``, ``lang``,
+    ``tokenizer`` and ``tokens`` after the change, null where the document is deleted, and
+    ``batch``.  A change that is delivered again, however late, counts once.  Deleting a
+    document twice takes it away once.
+    """
+    of_doc = Window.partitionBy("doc_id", "tokenizer").orderBy("change_id")
+    null = F.lit(None).cast("long")
+    before = F.lag(F.struct("source", "lang", "tokens")).over(of_doc)
+    steps = F.array(F.struct("old.source", "old.lang", F.col("old.tokens").alias("old_tokens"), null.alias("new_tokens")),
+                    F.struct("source", "lang", null.alias("old_tokens"), F.col("tokens").alias("new_tokens")))
+    return (history.dropDuplicates(["doc_id", "tokenizer", "change_id"]).withColumn("old", before)
+            .select("batch", "tokenizer", F.inline(steps))
+            .where("old_tokens IS NOT NULL OR new_tokens IS NOT NULL"))
+
+
+def signed_totals(changes: DataFrame, *more_keys: str) -> DataFrame:
     """Documents and tokens that a batch adds to or takes from each source, language and tokenizer.
 
     A change has these keys, ``old_tokens`` (null for an insert) and ``new_tokens`` (null for a
@@ -51,7 +75,7 @@ def signed_totals(changes: DataFrame) -> DataFrame:
     """
     there = lambda name: F.col(name).isNotNull().cast("long")
     value = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
-    return changes.groupBy(*KEYS).agg(F.sum(there("new_tokens") - there("old_tokens")).alias("documents"),
+    return changes.groupBy(*KEYS, *more_keys).agg(F.sum(there("new_tokens") - there("old_tokens")).alias("documents"),
                                       F.sum(value("new_tokens") - value("old_tokens")).alias("tokens"))
 
 
@@ -64,10 +88,22 @@ class TokenTotals:
     def commit(self, batch: str, changes: DataFrame) -> None:
         """Store a batch.  Doing it again, after success or failure, changes no total."""
         attempt = uuid.uuid4().hex
-        deltas = signed_totals(changes).withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
-        deltas.write.mode("append").parquet(f"{self.folder}/deltas")
-        # Only this row makes the attempt count, so a job that dies before leaves nothing behind in the totals.
-        self.spark.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at")) \
+        self._write(signed_totals(changes).withColumn("batch", F.lit(batch)), attempt)
+        self._count(self.spark.range(1).select(F.lit(batch).alias("batch")), attempt)
+
+    def commit_batches(self, changes: DataFrame) -> None:
+        """Store all batches named in the column ``batch`` at once, each as ``commit`` does."""
+        attempt = uuid.uuid4().hex
+        self._write(signed_totals(changes, "batch"), attempt)
+        written = self.spark.read.schema(DELTA_SCHEMA).parquet(f"{self.folder}/deltas")
+        self._count(written.where(F.col("attempt") == attempt).select("batch").distinct(), attempt)
+
+    def _write(self, deltas: DataFrame, attempt: str) -> None:
+        deltas.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{self.folder}/deltas")
+
+    def _count(self, batches: DataFrame, attempt: str) -> None:
+        # Only these rows make the attempt count, so a job that dies before leaves nothing behind in the totals.
+        batches.select("batch", F.lit(attempt).alias("attempt"), F.current_timestamp().alias("committed_at")) \
             .coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
 
     def totals(self) -> DataFrame:
@@ -78,3 +114,21 @@ class TokenTotals:
         return (deltas.join(first, ["batch", "attempt"], "left_semi").groupBy(*KEYS)
                 .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                 .where("documents <> 0 OR tokens <> 0"))
+
+
+def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals of all documents after every change of the documents that have a history.
+
+    The table ``documents`` is one batch for each tokenizer; the table ``document_changes`` gives
+    one for each tokenizer and UTC day.
+    """
+    docs, history = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "document_changes")
+    totals = TokenTotals(spark, new_output_dir(spark, "token-totals"))
+    for name, ranks in TOKENIZERS.items():
+        tokens, tokenizer = token_count(F.col("text"), ranks), F.lit(name).alias("tokenizer")
+        totals.commit(f"{name}/documents", docs.select("source", "lang", tokenizer, F.lit(None).cast("long").alias("old_tokens"), tokens.alias("new_tokens")))
+        day = utc_date(F.col("changed_at")).cast("string")
+        counted = store(history.select("change_id", "doc_id", "source", "lang", "deleted", tokenizer, tokens.alias("counted"),
+                                       F.concat(F.lit(f"{name}/changes/"), day).alias("batch")), "changed-tokens")
+        totals.commit_batches(signed_changes(counted.withColumn("tokens", F.when(~F.col("deleted"), F.col("counted")))))
+    return totals.totals()
