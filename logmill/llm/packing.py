@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.llm.tables import read_corpus, store
+from logmill.llm.token_totals import TOKENIZERS, token_count
 
+TOKENIZER = "byte_bpe_50k"
 LONGEST = 2048
 BUCKETS = 16
 BATCH_TOKENS = 65536
@@ -49,16 +51,12 @@ def best_bounds(counts: dict[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def word_count(text: F.Column) -> F.Column:
-    """Words of a text, divided by space, tab, line feed, vertical tab, form feed or return."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
-
-
 def pack_sequences(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKETS,
                    batch_tokens: int = BATCH_TOKENS, tokens: F.Column | None = None) -> DataFrame:
     """Sequences of all texts with their bucket and batch.
 
-    ``tokens`` gives the tokens of a row and defaults to the words of ``text``.  A row is one
+    ``tokens`` gives the number of tokens of a row and defaults to those of ``text`` under
+    ``TOKENIZER``.  A row is one
     sequence of ``n_tokens`` tokens of document ``doc_id`` from token ``first_token`` on.
     ``padded_to`` is the length of its bucket, and no batch has more than ``batch_tokens``
     tokens with padding.  ``batch`` is unique together with ``padded_to`` and ``part``.
@@ -66,7 +64,10 @@ def pack_sequences(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKE
     """
     if batch_tokens < longest:
         raise ValueError("a batch must hold the longest sequence")
-    counted = docs.select("doc_id", F.coalesce(tokens if tokens is not None else word_count(F.col("text")), F.lit(0)).alias("total"))
+    if tokens is None:
+        tokens = token_count(F.col("text"), TOKENIZERS[TOKENIZER])
+    # Stored, so that the filter on the total doesn't count all tokens a second time.
+    counted = store(docs.select("doc_id", F.coalesce(tokens, F.lit(0)).cast("long").alias("total")), "token-numbers")
     sequences = store(counted.where("total > 0").select("doc_id", "total", F.explode(F.expr(f"sequence(0L, total - 1L, {longest}L)")).alias("first_token"))
                       .select("doc_id", "first_token", F.least(F.lit(longest), F.col("total") - F.col("first_token")).cast("int").alias("n_tokens")), "sequences")
     counts = {r.n_tokens: r["count"] for r in sequences.groupBy("n_tokens").count().collect()}
@@ -83,5 +84,5 @@ def pack_sequences(docs: DataFrame, longest: int = LONGEST, buckets: int = BUCKE
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length buckets and batches for the words of every document."""
+    """Length buckets and batches for the tokens of every document."""
     return pack_sequences(read_corpus(spark, data_dir, "documents"))

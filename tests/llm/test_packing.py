@@ -2,7 +2,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
-from logmill.llm.packing import best_bounds, pack_sequences
+from pyspark.sql import functions as F
+
+from logmill.llm.packing import TOKENIZER, best_bounds, pack_sequences
+from logmill.llm.token_totals import TOKENIZERS, token_count
 
 
 def padding(counts, bounds):
@@ -22,7 +25,8 @@ def test_bounds_are_the_best_ones():
 def test_every_token_is_in_one_batch(texts_df):
     rng = random.Random(2)
     pairs = [(0, None), (1, ""), (2, " \n"), (3, "w " * 1000), (3, "a b")] + [(i, "é " * rng.randint(1, 90)) for i in range(4, 200)]
-    rows = pack_sequences(texts_df(pairs), longest=64, buckets=4, batch_tokens=256).collect()
+    words = F.regexp_count("text", F.lit(r"\S+"))
+    rows = pack_sequences(texts_df(pairs), longest=64, buckets=4, batch_tokens=256, tokens=words).collect()
     covered, batches = defaultdict(int), defaultdict(int)
     for r in rows:
         covered[r.doc_id] += r.n_tokens
@@ -31,3 +35,10 @@ def test_every_token_is_in_one_batch(texts_df):
     assert dict(covered) == {i: len(t.split()) + 2 * (i == 3) for i, t in pairs if (t or "").split() and t != "a b"}
     assert max(batches.values()) <= 256 and len({r.padded_to for r in rows}) <= 4
     assert pack_sequences(texts_df([(1, None)])).count() == 0
+
+
+def test_tokens_are_those_of_the_tokenizer(texts_df):
+    docs = texts_df([(1, "Unbelievable, isn't it? " * 300), (2, "x"), (3, ""), (4, None)])
+    totals = {r.doc_id: r.n for r in docs.select("doc_id", token_count(docs.text, TOKENIZERS[TOKENIZER]).alias("n")).collect()}
+    packed = {r.doc_id: r.n for r in pack_sequences(docs).groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()}
+    assert packed == {i: n for i, n in totals.items() if n} and totals[1] > 4 * 300
