@@ -10,6 +10,7 @@ share of their question and their answer that the text repeats word for word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ LEAST_OVERLAP = 0.5
 WHOLE_QUESTION = 0.8
 GRAM = 5
 BLOCK_ITEMS = 4
-#: Items that are indexed and sent to the executors together; larger benchmarks take several rounds.
+#: Items that are indexed and sent to the executors together; larger benchmarks take several rounds,
+#: with the same word weights and passages, so that their number changes no result.
 SHARD_ITEMS = 5000
 #: Share of an item's score that its most common terms may hold without being in the postings.
 SLACK = 0.2
@@ -57,31 +59,72 @@ def split_item(text: str) -> tuple[str, str]:
     return (body[: cut + 1], body[cut + 1 :]) if cut > 0 else (body, "")
 
 
+@dataclass
+class ItemStatistics:
+    """What the word weights and the passage length depend on, over all items that have words."""
+
+    items: int
+    words: int
+    longest: int
+    terms: np.ndarray
+    #: Items that hold each term.
+    frequency: np.ndarray
+
+    @classmethod
+    def of_words(cls, words: list[np.ndarray]) -> ItemStatistics:
+        words = [w for w in words if len(w)]
+        terms, frequency = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *map(np.unique, words)]), return_counts=True)
+        return cls(len(words), sum(map(len, words)), max(map(len, words), default=0), terms, frequency)
+
+    @classmethod
+    def of_items(cls, items: DataFrame) -> ItemStatistics:
+        """Counted by Spark; only the vocabulary of the benchmark comes back."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                part = cls.of_words([_words(t) for t in batch.column(0).to_pylist()])
+                # The row without a term has the totals.
+                yield pa.RecordBatch.from_pydict({
+                    "term": pa.array([None, *part.terms.view(np.int64).tolist()], pa.int64()), "items": pa.array([part.items, *part.frequency.tolist()], pa.int64()),
+                    "words": pa.array([part.words] + [0] * len(part.terms), pa.int64()), "longest": pa.array([part.longest] + [0] * len(part.terms), pa.int64())})
+
+        found = (items.select("text").mapInArrow(count, "term LONG, items LONG, words LONG, longest LONG").groupBy("term")
+                 .agg(F.sum("items").alias("items"), F.sum("words").alias("words"), F.max("longest").alias("longest")).toArrow())
+        total = found.filter(pa.compute.is_null(found.column("term"))).to_pylist() or [{"items": 0, "words": 0, "longest": 0}]
+        found = found.filter(pa.compute.is_valid(found.column("term")))
+        terms = found.column("term").to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        return cls(total[0]["items"], total[0]["words"], total[0]["longest"], terms[order], found.column("items").to_numpy()[order])
+
+
 class BenchmarkIndex:
     """Postings of some benchmark items in blocks, with bounds that skip most passages.
 
     Each item's most common terms, up to ``SLACK`` of its score together, are left out of the
     postings and added to its bound instead.  A posting is a block of items with the best
-    score that the term has for one of them.
+    score that the term has for one of them.  ``whole`` describes all items of the benchmark,
+    where these are only a part.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], whole: ItemStatistics | None = None):
         words = [(i, t, _words(t)) for i, t in items]
         words = [w for w in words if len(w[2])]
         self.ids = [i for i, _, _ in words]
         self.parts = [tuple(_grams(_words(part)) for part in split_item(t)) for _, t, _ in words]
         self.terms = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(w for _, _, w in words)]))
         sizes = np.array([len(w) for _, _, w in words], dtype=np.float64)
-        self.half = max(PASSAGE_WORDS, int(sizes.max(initial=0)) + 1) // 2
+        whole = whole or ItemStatistics.of_words([w for _, _, w in words])
+        self.half = max(PASSAGE_WORDS, whole.longest + 1) // 2
         counts = [np.unique(np.searchsorted(self.terms, w), return_counts=True) for _, _, w in words]
-        frequency = np.bincount(np.concatenate([np.zeros(0, dtype=np.int64), *(t for t, _ in counts)]), minlength=len(self.terms))
-        idf = np.log(1 + (len(words) - frequency + 0.5) / (frequency + 0.5))
+        frequency = whole.frequency[np.searchsorted(whole.terms, self.terms)]
+        idf = np.log(1 + (whole.items - frequency + 0.5) / (frequency + 0.5))
+        mean_size = whole.words / max(whole.items, 1)
         #: For each item, its terms and their scores, which add up to 1.
         self.items: list[tuple[np.ndarray, np.ndarray]] = []
         postings: dict[int, dict[int, float]] = {}
         self.needed = np.full(-(-len(words) // BLOCK_ITEMS), LEAST_SCORE)
         for item, (terms, tf) in enumerate(counts):
-            score = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[item] / sizes.mean()))
+            score = idf[terms] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * sizes[item] / mean_size))
             score /= score.sum()
             self.items.append((terms, score))
             common = np.argsort(-frequency[terms], kind="stable")
@@ -143,12 +186,12 @@ class BenchmarkIndex:
         return out
 
 
-def benchmark_indexes(items: DataFrame) -> list[BenchmarkIndex]:
-    """Indexes of all items, ``SHARD_ITEMS`` at most in each.  Items without an id or words are left out."""
+def benchmark_indexes(items: DataFrame, most: int = SHARD_ITEMS) -> list[BenchmarkIndex]:
+    """Indexes of all items, about ``most`` in each.  Items without an id or words are left out."""
     items = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
-    shards = max(1, -(-items.count() // SHARD_ITEMS))
+    shards, whole = max(1, -(-items.count() // most)), ItemStatistics.of_items(items)
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    return [BenchmarkIndex(sorted(tuple(r) for r in items.where(shard == k).collect())) for k in range(shards)]
+    return [BenchmarkIndex(sorted(tuple(r) for r in items.where(shard == k).collect()), whole) for k in range(shards)]
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

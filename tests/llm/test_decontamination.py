@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from logmill.llm.decontamination import LEAST_SCORE, BenchmarkIndex, _words, find_leaks, without_leaks
+from logmill.llm.decontamination import LEAST_SCORE, BenchmarkIndex, _words, benchmark_indexes, find_leaks, without_leaks
 
 
 def test_finds_items_and_leaves_clean_texts(spark, texts_df):
@@ -39,3 +39,19 @@ def test_block_bounds_lose_no_item():
                 scores[item] = max(scores.get(item, 0), score[np.isin(own, passage)].sum())
         assert index.retrieve(terms).keys() == {i for i, s in scores.items() if s >= LEAST_SCORE}
     assert len(_words("A-b, É")) == 3
+
+
+def test_parts_of_a_benchmark_give_the_same_scores(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(rng.choice(["the", "of", *map(str, range(60))]) for _ in range(n))
+    items = [(i, text(rng.randint(3, 90)) + ". " + text(3)) for i in range(60)]
+    table = spark.createDataFrame([*items, (99, " ")], "item_id LONG, text STRING").repartition(3)
+    whole, parts = benchmark_indexes(table), benchmark_indexes(table, most=9)
+    assert len(whole) == 1 and len(parts) == 7
+    for _ in range(40):
+        passage = " ".join([text(rng.randint(0, 80)), rng.choice(items)[1], text(rng.randint(0, 80))])
+        found = []
+        for indexes in (whole, parts):
+            rows = sorted(leak for index in indexes for leak in index.leaks(passage))
+            found.append([tuple(round(x, 9) for x in r) for r in rows])
+        assert found[0] == found[1] and found[0]
