@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from logmill.functions.dates import floor_to_width
 from logmill.plans.access import access_events
+from logmill.session import store
 
 SESSION_GAP_SECONDS = 30 * 60
 #: Byte counts are first ranked in bins of this many bytes.
@@ -50,25 +51,32 @@ def _reaching(counts: DataFrame, keys: list[str], value: str, rank: str) -> Data
 
 
 def byte_percentiles(counts: DataFrame) -> DataFrame:
-    """(path, p99_bytes): exact 99th percentile by nearest rank.
+    """(path, hits, p99_bytes): events of each path and their exact 99th percentile by nearest rank.
 
-    Takes ``events`` per (``path``, ``bytes``).  The rank is looked up among bins first and
-    then among the byte counts of one bin, so no path needs all its values in one place.
+    Takes numbers of ``events`` by ``path`` and ``bytes``; both may repeat.  The rank is looked
+    up among bins first and then among the byte counts of one bin, so no path needs all its
+    values in one place.
     """
-    bins = (counts.groupBy("path", F.floor(F.col("bytes") / BIN_BYTES).alias("bin"))
-            .agg(F.sum("events").alias("events")))
+    binned = counts.select("path", "bytes", "events", F.floor(F.col("bytes") / BIN_BYTES).alias("bin"))
+    bins = binned.groupBy("path", "bin").agg(F.sum("events").alias("events"))
     # 99 % of n events, rounded up.
-    ranks = counts.groupBy("path").agg(F.expr("sum(events) - sum(events) div 100").alias("rank"))
+    ranks = bins.groupBy("path").agg(F.sum("events").alias("hits"), F.expr("sum(events) - sum(events) div 100").alias("rank"))
     found = (_reaching(bins.join(ranks, "path"), ["path"], "bin", "rank")
-             .select("path", "bin", (F.col("rank") - F.col("before")).alias("rank_in_bin")))
-    inside = counts.withColumn("bin", F.floor(F.col("bytes") / BIN_BYTES)).join(found, ["path", "bin"])
-    return _reaching(inside, ["path"], "bytes", "rank_in_bin").select("path", F.col("bytes").alias("p99_bytes"))
+             .select("path", "bin", "hits", (F.col("rank") - F.col("before")).alias("rank_in_bin")))
+    inside = binned.join(found, ["path", "bin"]).groupBy("path", "hits", "rank_in_bin", "bytes").agg(F.sum("events").alias("events"))
+    return _reaching(inside, ["path"], "bytes", "rank_in_bin").select("path", "hits", F.col("bytes").alias("p99_bytes"))
 
 
 def slow_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that sent more bytes than 99 % of the events with the same path (without its query)."""
-    events = (access_events(spark, data_dir).where("request IS NOT NULL AND bytes IS NOT NULL")
+    """Events that sent more bytes than 99 % of the events with the same path (without its query).
+
+    Lines are parsed once: their events are kept in the scratch folder, as they are read for the
+    percentiles and again for the result.
+    """
+    parsed = access_events(spark, data_dir).select("line_id", "bytes", "event_time", "clientip", "request", "response")
+    events = (store(parsed, "requests").where("request IS NOT NULL AND bytes IS NOT NULL")
               .withColumn("path", F.substring_index("request", "?", 1)))
-    counts = events.groupBy("path", "bytes").agg(F.count(F.lit(1)).alias("events"))
-    return (events.join(byte_percentiles(counts), "path").where("bytes > p99_bytes")
+    # Of fewer than 100 events, none is above the percentile.
+    limits = byte_percentiles(events.select("path", "bytes", F.lit(1).alias("events"))).where("hits >= 100")
+    return (events.join(store(limits, "byte-percentiles"), "path").where("bytes > p99_bytes")
             .select("line_id", "path", "p99_bytes", "bytes", "event_time", "clientip", "request", "response"))

@@ -1,7 +1,8 @@
 import datetime as dt
 
 from logmill.plans.syslog import ssh_logins
-from logmill.plans.visits import byte_percentiles, sessions
+from logmill.plans.visits import byte_percentiles, sessions, slow_requests
+from tests.conftest import lines_df
 
 START = dt.datetime(2024, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -22,6 +23,17 @@ def test_byte_percentile_is_the_nearest_rank(spark):
     assert got == {p: min(v for v in vs if 100 * sum(x <= v for x in vs) >= 99 * len(vs)) for p, vs in values.items()}
 
 
+def test_slow_requests_parse_each_line_once(spark, tmp_path):
+    # Made-up log lines.
+    line = '10.0.0.1 - - [01/Mar/2024:10:00:00 +0000] "GET {} HTTP/1.1" 200 {} "-" "-"'
+    messages = [line.format(f"/a?{k}", k) for k in range(1, 201)] + [line.format("/few", k) for k in range(99)] + ["no access line"]
+    lines_df(spark, messages).write.parquet(str(tmp_path / "access_lines.parquet"))
+    found = slow_requests(spark, str(tmp_path))
+    assert sorted((r.line_id, r.path, r.p99_bytes, r.bytes) for r in found.collect()) == [(199, "/a", 198, 199), (200, "/a", 198, 200)]
+    # The result comes from stored events, not from the lines again.
+    assert found.inputFiles() and not any("access_lines" in f for f in found.inputFiles())
+
+
 def test_login_forms(spark):
     # Made-up log lines.
     messages = ["Accepted publickey for ann from 10.0.0.9 port 22 ssh2", "Failed password for invalid user  from 10.0.0.9 port 5",
